@@ -124,6 +124,31 @@ def build_fact_days(wh: Warehouse, start: date, end: date) -> str:
     return table
 
 
+def rebuild_fact_days(wh: Warehouse, days: list) -> str:
+    """Recompute the fact partitions of ``days`` (``None`` is the undated partition).
+
+    Each listed day must have staged rows, as the days of a just-staged batch
+    do; dynamic overwrite then replaces exactly those partitions.
+    """
+    table = fact_table(wh)
+    if not days:
+        return table
+    cal = wh.spark.table(calendar_table(wh))
+    staged = wh.spark.table(staged_orders_table_name(wh))
+    dated = [d for d in days if d is not None]
+    keep = F.to_date("date_time").isin(dated)
+    if len(dated) < len(days):
+        keep = keep | F.col("date_time").isNull()
+    overwrite_partitions(fact_rows(staged.where(keep), cal), table)
+    return table
+
+
+def staged_orders_table_name(wh: Warehouse) -> str:
+    from tillroll.plans.staging import staged_orders_table
+
+    return staged_orders_table(wh)
+
+
 def build_fact_without_status(wh: Warehouse, staged_table: str) -> str:
     """A fact in the layout that predates the status column.
 
@@ -139,4 +164,4 @@ def build_fact_without_status(wh: Warehouse, staged_table: str) -> str:
 
 
 def read_fact(wh: Warehouse) -> DataFrame:
-    return wh.spark.table(fact_table(wh)).select(*FACT_COLUMNS)
+    return wh.read(fact_table(wh)).select(*FACT_COLUMNS)

@@ -23,7 +23,9 @@ from tillroll.config import (
     iso_week_days,
 )
 from tillroll.functions.dates import file_business_date
-from tillroll.plans import dimensions, facts, retention, staging
+from tillroll import quality
+from tillroll.plans import dimensions, facts, retention, runs, staging
+from tillroll.quality import audit
 from tillroll.sinks.tables import Warehouse
 from tillroll.sources.extracts import read_extract
 
@@ -300,5 +302,177 @@ def approx_distinct_buyers_per_item(spark: SparkSession, extracts_dir: str) -> D
     )
 
 
-def backfill_week_of(ds: date = REPORT_DAY) -> tuple[date, date]:
-    return iso_week_days(ds)
+# Full reloads and appends ---------------------------------------------------
+
+_RELOADS = {
+    RESEARCH: schemas.RESEARCH_RELOAD,
+    ORDER_LOG: schemas.ORDER_LOG_RELOAD,
+    ACTIVITY_LOG: schemas.ACTIVITY_LOG_RELOAD,
+}
+
+
+def _reload_report(spark: SparkSession, extracts_dir: str, name: str) -> DataFrame:
+    wh = Warehouse.fresh(spark, "reload")
+    staging.reload_table(wh, read_extract(spark, extracts_dir, name), name, _RELOADS[name])
+    return spark.table(wh.stg(name))
+
+
+def stage_customer_research_full(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Research figures reloaded in full; empty when the id key check fails."""
+    return _reload_report(spark, extracts_dir, RESEARCH)
+
+
+def stage_user_order_log_full(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Order log reloaded in full without dedup; empty when the id key check fails."""
+    return _reload_report(spark, extracts_dir, ORDER_LOG)
+
+
+def stage_user_activity_log_full(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Customer actions reloaded in full; empty when the id key check fails."""
+    return _reload_report(spark, extracts_dir, ACTIVITY_LOG)
+
+
+def full_staging_reload(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """The three full reloads, run independently, with one outcome row each."""
+    wh = Warehouse.fresh(spark, "fullreload")
+    results = []
+    for name in (RESEARCH, ORDER_LOG, ACTIVITY_LOG):
+        results.append(
+            staging.reload_table(wh, read_extract(spark, extracts_dir, name), name, _RELOADS[name])
+        )
+    return spark.createDataFrame(
+        [(r.table_name, r.input_rows, r.loaded, r.staged_rows) for r in results],
+        "table_name string, input_rows bigint, loaded boolean, staged_rows bigint",
+    )
+
+
+def stage_price_log_append(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """The price staging table after one append into an empty table."""
+    wh = Warehouse.fresh(spark, "prices")
+    staging.append_price_log(wh, read_extract(spark, extracts_dir, PRICE_LOG))
+    return spark.table(wh.stg("price_log"))
+
+
+# Data quality ---------------------------------------------------------------
+
+
+def _extracts(spark: SparkSession, extracts_dir: str, names=(RESEARCH, ORDER_LOG, ACTIVITY_LOG, PRICE_LOG)):
+    return {n: read_extract(spark, extracts_dir, n) for n in names}
+
+
+def check_files_arrived(spark: SparkSession, extracts_dir: str, ds: date = REPORT_DAY) -> DataFrame:
+    """Whether each of the three required extract files of ``ds`` has landed."""
+    return quality.files_arrived(spark, _extracts(spark, extracts_dir), ds)
+
+
+def files_arrived_all_days(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """For every day of the business span, which required files landed."""
+    return quality.arrivals_by_day(spark, _extracts(spark, extracts_dir))
+
+
+def select_day_files(spark: SparkSession, extracts_dir: str, ds: date = REPORT_DAY) -> DataFrame:
+    """The files landed for ``ds`` in all four extracts, with their data lines."""
+    return quality.day_files(_extracts(spark, extracts_dir), ds)
+
+
+def check_not_null_order_log(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """NULL check on the order log's customer column."""
+    return quality.not_null_check(_orders(spark, extracts_dir), ORDER_LOG)
+
+
+def check_not_null_activity_log(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """NULL check on the activity log's customer column."""
+    return quality.not_null_check(read_extract(spark, extracts_dir, ACTIVITY_LOG), ACTIVITY_LOG)
+
+
+def count_distinct_customers(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Exact distinct customers of the order log and the activity log."""
+    frames = [
+        read_extract(spark, extracts_dir, name).agg(
+            quality.distinct_customers(None).cast("bigint").alias("distinct_customers")
+        ).select(F.lit(name).alias("table_name"), "distinct_customers")
+        for name in (ORDER_LOG, ACTIVITY_LOG)
+    ]
+    return frames[0].unionByName(frames[1])
+
+
+def check_distinct_customers_order_log(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Value check: the order log's distinct customers within 3 ± 1%."""
+    return quality.distinct_value_check(_orders(spark, extracts_dir), ORDER_LOG)
+
+
+def check_distinct_customers_activity_log(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Value check: the activity log's distinct customers within 3 ± 1%."""
+    return quality.distinct_value_check(read_extract(spark, extracts_dir, ACTIVITY_LOG), ACTIVITY_LOG)
+
+
+def check_primary_key_activity_log(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Primary key check on the activity log's id."""
+    return quality.primary_key_check(read_extract(spark, extracts_dir, ACTIVITY_LOG), ACTIVITY_LOG)
+
+
+def check_primary_key_customer_research(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Primary key check on the research figures' id."""
+    return quality.primary_key_check(read_extract(spark, extracts_dir, RESEARCH), RESEARCH)
+
+
+def dq_audit_log(spark: SparkSession, extracts_dir: str, ds: date = REPORT_DAY) -> DataFrame:
+    """The audit log after the seven checks of ``ds`` ran over the whole tables."""
+    wh = Warehouse.fresh(spark, "audit")
+    try:
+        audit.run_day_checks(wh, _extracts(spark, extracts_dir), ds)
+    except audit.ChecksFailed:
+        pass  # the failures are recorded in the audit table returned below
+    return audit.read_audit(wh)
+
+
+def checked_load_run(spark: SparkSession, extracts_dir: str, ds: date = REPORT_DAY) -> DataFrame:
+    """The audit log after the gated load of ``ds``."""
+    wh = Warehouse.fresh(spark, "checked")
+    try:
+        audit.checked_load(wh, _extracts(spark, extracts_dir), ds)
+    except audit.ChecksFailed:
+        pass  # the failures are recorded in the audit table returned below
+    return audit.read_audit(wh)
+
+
+def checks_fail_fast_run(spark: SparkSession, extracts_dir: str, ds: date = REPORT_DAY) -> DataFrame:
+    """The checks of ``ds`` that ran before the first failure, in order."""
+    report = audit.run_fail_fast(spark, _extracts(spark, extracts_dir), ds)
+    return spark.createDataFrame(
+        report.steps, "step int, table_name string, check_name string, passed boolean"
+    )
+
+
+# Daily runs and backfills -----------------------------------------------------
+
+
+def _seeded(spark: SparkSession, extracts_dir: str, label: str) -> Warehouse:
+    wh = Warehouse.fresh(spark, label)
+    runs.seed_warehouse(
+        wh,
+        {
+            n: read_extract(spark, extracts_dir, n)
+            for n in ("d_item", "d_customer", "d_city", "f_customer_retention")
+        },
+    )
+    return wh
+
+
+def daily_marts_run(spark: SparkSession, extracts_dir: str, ds: date = REPORT_DAY) -> DataFrame:
+    """The stored fact after the daily run of ``ds``, run twice in a row."""
+    wh = _seeded(spark, extracts_dir, "daily")
+    orders = _orders(spark, extracts_dir)
+    runs.daily_run(wh, orders, ds)
+    runs.daily_run(wh, orders, ds)
+    return facts.read_fact(wh)
+
+
+def backfill_marts_range(spark: SparkSession, extracts_dir: str, ds: date = REPORT_DAY) -> DataFrame:
+    """The stored fact after backfilling the ISO week of ``ds`` (run twice)."""
+    start, end = iso_week_days(ds)
+    wh = _seeded(spark, extracts_dir, "backfill")
+    orders = _orders(spark, extracts_dir)
+    runs.backfill(wh, orders, start, end)
+    runs.backfill(wh, orders, start, end)
+    return facts.read_fact(wh)

@@ -159,4 +159,4 @@ def seed_mart(wh: Warehouse, stored: DataFrame) -> str:
 
 
 def read_mart(wh: Warehouse) -> DataFrame:
-    return wh.spark.table(mart_table(wh)).select(*mart_columns())
+    return wh.read(mart_table(wh)).select(*mart_columns())

@@ -9,8 +9,28 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 
-def _schema(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
+_TYPES = {
+    "string": T.StringType(),
+    "int": T.IntegerType(),
+    "bigint": T.LongType(),
+    "double": T.DoubleType(),
+    "date": T.DateType(),
+    "boolean": T.BooleanType(),
+    "timestamp_ntz": T.TimestampNTZType(),
+    "decimal(14,2)": T.DecimalType(14, 2),
+    "decimal(24,2)": T.DecimalType(24, 2),
+}
+
+
+def _schema(columns: str) -> T.StructType:
+    """A nullable schema from ``"name type, name type, ..."`` using the types above."""
+    fields = []
+    for spec in columns.replace("decimal(14,2)", "decimal(14;2)").replace(
+        "decimal(24,2)", "decimal(24;2)"
+    ).split(","):
+        name, kind = spec.split()
+        fields.append(T.StructField(name, _TYPES[kind.replace(";", ",")], True))
+    return T.StructType(fields)
 
 
 # Order-line columns common to the extract, staging and the full reload.

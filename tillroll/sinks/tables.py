@@ -76,6 +76,17 @@ class Warehouse:
         tag = uuid.uuid4().hex[:12]
         return cls(spark, f"{shared_root(spark)}/tillroll-{label}-{tag}", prefix=f"{label}_{tag}_")
 
+    def using(self, spark: SparkSession) -> Warehouse:
+        """The same warehouse seen from another session (for example a stream's batch)."""
+        other = object.__new__(Warehouse)
+        other.spark, other.root, other.staging, other.mart = spark, self.root, self.staging, self.mart
+        return other
+
+    def read(self, table: str) -> DataFrame:
+        """A table as stored now, even if another session has written to it."""
+        self.spark.catalog.refreshTable(table.replace("`", ""))
+        return self.spark.table(table)
+
     def stg(self, name: str) -> str:
         return f"`{self.staging}`.`{name}`"
 
