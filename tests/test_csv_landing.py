@@ -13,8 +13,8 @@ from tillroll import schemas
 from tillroll.plans import staging
 from tillroll.sources.csv_landing import read_csv_extract
 
-ORDER_FIELDS = [f for f in schemas.STAGED_ORDERS.fields if f.name not in ("source_file", "line_no")]
-ORDER_SCHEMA = type(schemas.STAGED_ORDERS)(ORDER_FIELDS)
+ORDER_FIELDS = schemas.ORDER_EXTRACT.fields
+ORDER_SCHEMA = schemas.ORDER_EXTRACT
 
 
 def _write(root: str, rel: str, text: str) -> None:

@@ -52,6 +52,16 @@ def _fact_and_calendar(wh: Warehouse) -> tuple[DataFrame, DataFrame]:
     return wh.spark.table(facts.fact_table(wh)), wh.spark.table(facts.calendar_table(wh))
 
 
+def _fact_in_flight(spark: SparkSession, extracts_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Fact rows derived from the extract in one plan, without storing staging or the fact.
+
+    Reports that only read the fact use this: each would otherwise write every
+    staged batch and every fact day before reading one week back.
+    """
+    cal = facts.calendar(spark)
+    return facts.fact_rows(staging.staged_orders(_orders(spark, extracts_dir)), cal), cal
+
+
 # Staging -------------------------------------------------------------------
 
 
@@ -109,8 +119,7 @@ def increment_load_report(spark: SparkSession, extracts_dir: str) -> DataFrame:
 
 def late_order_rows(spark: SparkSession, extracts_dir: str) -> DataFrame:
     """Staged increment rows dated before their file's business day."""
-    wh = _staged(spark, extracts_dir, "late")
-    staged = spark.table(staging.staged_orders_table(wh))
+    staged = staging.staged_orders(_orders(spark, extracts_dir))
     batch = file_business_date(F.col("source_file"))
     late = staged.where(
         F.col("source_file").rlike(r"(^|/)\d{8}_[^/]*$")
@@ -161,10 +170,11 @@ def build_fact_sales_day(spark: SparkSession, extracts_dir: str, ds: date = REPO
 
 
 def _dimension_report(spark: SparkSession, extracts_dir: str, name: str) -> DataFrame:
-    wh = _staged(spark, extracts_dir, name)
+    wh = Warehouse.fresh(spark, name)
+    staged = staging.staged_orders(_orders(spark, extracts_dir))
     dimensions.seed_dimension(wh, name, read_extract(spark, extracts_dir, name))
-    dimensions.update_dimension(wh, name)
-    dimensions.update_dimension(wh, name)
+    dimensions.update_dimension(wh, name, staged)
+    dimensions.update_dimension(wh, name, staged)
     return dimensions.read_dimension(wh, name)
 
 
@@ -188,7 +198,7 @@ def update_dim_city(spark: SparkSession, extracts_dir: str) -> DataFrame:
 
 def customer_retention_week(spark: SparkSession, extracts_dir: str, ds: date = REPORT_DAY) -> DataFrame:
     """Retention mart rows for ``ds``'s ISO week number, years pooled."""
-    fact, cal = _fact_and_calendar(_with_fact(spark, extracts_dir, "retention"))
+    fact, cal = _fact_in_flight(spark, extracts_dir)
     return retention.retention_rows(fact, cal, weeks=[ds.isocalendar()[1]])
 
 
@@ -196,7 +206,7 @@ def customer_retention_year_aware(
     spark: SparkSession, extracts_dir: str, ds: date = REPORT_DAY
 ) -> DataFrame:
     """Retention mart rows for ``ds``'s ISO year-week only, keyed ``yyyyww``."""
-    fact, cal = _fact_and_calendar(_with_fact(spark, extracts_dir, "retyear"))
+    fact, cal = _fact_in_flight(spark, extracts_dir)
     year, week, _ = ds.isocalendar()
     return retention.retention_rows(fact, cal, year_week=year * 100 + week)
 
@@ -205,7 +215,7 @@ def customer_retention_merged_segments(
     spark: SparkSession, extracts_dir: str, ds: date = REPORT_DAY
 ) -> DataFrame:
     """Retention for ``ds``'s week with one row per item and city."""
-    fact, cal = _fact_and_calendar(_with_fact(spark, extracts_dir, "retmerged"))
+    fact, cal = _fact_in_flight(spark, extracts_dir)
     return retention.retention_rows(fact, cal, weeks=[ds.isocalendar()[1]], merge_segments=True)
 
 
@@ -239,7 +249,7 @@ def delete_retention_period(spark: SparkSession, extracts_dir: str, ds: date = R
 
 
 def _week_customers(spark: SparkSession, extracts_dir: str, ds: date, flag: str) -> DataFrame:
-    fact, cal = _fact_and_calendar(_with_fact(spark, extracts_dir, "segments"))
+    fact, cal = _fact_in_flight(spark, extracts_dir)
     per_customer = retention.customer_segments(fact, cal, weeks=[ds.isocalendar()[1]])
     return per_customer.where(F.col(flag)).select("customer_id")
 
@@ -261,7 +271,7 @@ def refunded_customers_week(spark: SparkSession, extracts_dir: str, ds: date = R
 
 def segment_measures_week(spark: SparkSession, extracts_dir: str, ds: date = REPORT_DAY) -> DataFrame:
     """Per segment, item and city of ``ds``'s week: money, units and rows."""
-    fact, cal = _fact_and_calendar(_with_fact(spark, extracts_dir, "measures"))
+    fact, cal = _fact_in_flight(spark, extracts_dir)
     rows = retention.segment_rows(fact, cal, weeks=[ds.isocalendar()[1]])
     return rows.select(
         "segment",
@@ -275,7 +285,7 @@ def segment_measures_week(spark: SparkSession, extracts_dir: str, ds: date = REP
 
 def customer_week_segments(spark: SparkSession, extracts_dir: str) -> DataFrame:
     """Per week number and customer: shipped and refunded rows and segment flags."""
-    fact, cal = _fact_and_calendar(_with_fact(spark, extracts_dir, "custweeks"))
+    fact, cal = _fact_in_flight(spark, extracts_dir)
     return retention.customer_segments(fact, cal).withColumnRenamed("period_id", "week_of_year")
 
 

@@ -40,6 +40,13 @@ ORDER_COLUMNS = _schema(
     "item_name string, quantity bigint, payment_amount decimal(14,2), status string"
 )
 
+# Columns of a landed order file (its header may order them differently or lack status).
+ORDER_EXTRACT = _schema(
+    "id bigint, uniq_id string, date_time timestamp_ntz, city_id int, city_name string, "
+    "customer_id bigint, first_name string, last_name string, item_id int, "
+    "item_name string, quantity bigint, payment_amount decimal(14,2), status string"
+)
+
 # Staged orders: surrogate id, order columns and the file position of the row.
 STAGED_ORDERS = _schema(
     "id bigint, uniq_id string, date_time timestamp_ntz, city_id int, city_name string, "
