@@ -59,7 +59,8 @@ def _fact_in_flight(spark: SparkSession, extracts_dir: str) -> tuple[DataFrame,
     staged batch and every fact day before reading one week back.
     """
     cal = facts.calendar(spark)
-    return facts.fact_rows(staging.staged_orders(_orders(spark, extracts_dir)), cal), cal
+    staged = staging.staged_orders(_orders(spark, extracts_dir), staging.FACT_INPUTS)
+    return facts.fact_rows(staged, cal), cal
 
 
 # Staging -------------------------------------------------------------------
@@ -119,7 +120,7 @@ def increment_load_report(spark: SparkSession, extracts_dir: str) -> DataFrame:
 
 def late_order_rows(spark: SparkSession, extracts_dir: str) -> DataFrame:
     """Staged increment rows dated before their file's business day."""
-    staged = staging.staged_orders(_orders(spark, extracts_dir))
+    staged = staging.staged_orders(_orders(spark, extracts_dir), ("date_time",))
     batch = file_business_date(F.col("source_file"))
     late = staged.where(
         F.col("source_file").rlike(r"(^|/)\d{8}_[^/]*$")

@@ -49,14 +49,27 @@ def files_without_status(rows: DataFrame) -> DataFrame:
     return rows.groupBy("source_file").agg((F.count("status") == 0).alias("status_missing"))
 
 
-def staged_orders(rows: DataFrame) -> DataFrame:
+# Columns every staging step needs: the file position, the key and the status.
+_STAGING_KEYS = ("uniq_id", "status", "source_file", "line_no")
+
+# What the sales fact reads from staged orders.
+FACT_INPUTS = ("date_time", "item_id", "customer_id", "city_id", "quantity", "payment_amount")
+
+
+def staged_orders(rows: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
     """Staged order rows of the given extract rows, without surrogate ids.
 
     Adds ``batch_date``: the file's business date, or the reserved history
-    batch for files without one.
+    batch for files without one. ``columns`` keeps only those order columns
+    (plus key, status and file position), so the scan reads no more than a
+    downstream plan needs: the first-row pick carries every kept column.
     """
+    fields = [
+        f for f in schemas.ORDER_COLUMNS.fields
+        if columns is None or f.name in columns or f.name in _STAGING_KEYS
+    ]
     typed = rows.select(
-        *[F.col(f.name).cast(f.dataType) for f in schemas.ORDER_COLUMNS.fields],
+        *[F.col(f.name).cast(f.dataType) for f in fields],
         F.col("source_file").cast("string"),
         F.col("line_no").cast("int"),
     )
@@ -68,8 +81,9 @@ def staged_orders(rows: DataFrame) -> DataFrame:
         "status",
         F.when(F.col("status_missing"), F.lit(SHIPPED)).otherwise(F.col("status")),
     )
+    kept = [c for c in STAGED_ORDER_COLUMNS if c in typed.columns]
     return staged.select(
-        *STAGED_ORDER_COLUMNS,
+        *kept,
         F.coalesce(file_business_date(F.col("source_file")), F.lit(HISTORY_BATCH)).alias(
             "batch_date"
         ),
