@@ -96,6 +96,26 @@ def staged_orders_table(wh: Warehouse) -> str:
     return table
 
 
+_WATERMARKS = T.StructType(
+    [T.StructField("table_name", T.StringType()), T.StructField("max_id", T.LongType())]
+)
+
+
+def reserve_ids(wh: Warehouse, table: str, count: int) -> int:
+    """Reserve ``count`` surrogate ids for ``table``; returns the id before the first.
+
+    A one-row-per-load watermark table records the largest id handed out, so
+    the next load need not scan the stored ids. The range is recorded before
+    the rows are written: a failed load leaves a gap, never a reused id.
+    """
+    marks = wh.stg("surrogate_id_watermarks")
+    ensure_table(wh.spark, marks, _WATERMARKS)
+    row = wh.read(marks).where(F.col("table_name") == table).agg(F.max("max_id")).first()
+    start = row[0] if row[0] is not None else max_value(wh.spark, table, "id")
+    append(wh.spark.createDataFrame([(table, start + count)], _WATERMARKS), marks)
+    return start
+
+
 def stage_order_rows(wh: Warehouse, rows: DataFrame) -> None:
     """Stage the given order extract rows, replacing the batches they bring.
 
@@ -104,8 +124,8 @@ def stage_order_rows(wh: Warehouse, rows: DataFrame) -> None:
     back to the extract.
     """
     table = staged_orders_table(wh)
-    start = max_value(wh.spark, table, "id")
     staged = staged_orders(rows).checkpoint(eager=True)
+    start = reserve_ids(wh, table, staged.count())
     numbered = assign_ids(staged, start, ["source_file", "line_no"])
     overwrite_partitions(numbered, table, cluster_by=["date_time"])
 
@@ -188,8 +208,8 @@ def staged_rows_without_status(wh: Warehouse, rows: DataFrame, name: str = ORDER
     table = wh.stg(name)
     legacy = T.StructType([f for f in schemas.STAGED_ORDERS.fields if f.name != "status"])
     ensure_table(wh.spark, table, legacy, schemas.STAGED_ORDERS_PARTITIONS)
-    start = max_value(wh.spark, table, "id")
     staged = staged_orders(rows).drop("status").checkpoint(eager=True)
+    start = reserve_ids(wh, table, staged.count())
     overwrite_partitions(assign_ids(staged, start, ["source_file", "line_no"]), table)
     return table
 
