@@ -80,3 +80,20 @@ def test_bad_number_fails_the_load(spark):
     schema = type(schemas.STAGED_ORDERS)([f for f in ORDER_FIELDS if f.name in ("id", "quantity")])
     with pytest.raises(PySparkException):
         read_csv_extract(spark, root, "user_order_log", schema).collect()
+
+
+def test_file_checks_over_a_landing_folder(spark):
+    from datetime import date
+
+    from tillroll.quality.checks import files_arrived
+    from tillroll.sources.landing import landed_by_extract
+
+    root = _landing()
+    _write(root, "landing/r/2022-05-03customer_research.csv", "id\n1\n")
+    _write(root, "landing/s/2022-05-03user_activity_log.csv", "")
+    names = ["customer_research", "user_order_log", "user_activity_log"]
+    listing = landed_by_extract(spark, root, names)
+    got = {r["table_name"]: r["arrived"] for r in files_arrived(spark, listing, date(2022, 5, 3)).collect()}
+    assert got == {"customer_research": True, "user_order_log": True, "user_activity_log": True}
+    got = {r["table_name"]: r["arrived"] for r in files_arrived(spark, listing, date(2022, 5, 2)).collect()}
+    assert got == {"customer_research": False, "user_order_log": True, "user_activity_log": False}
