@@ -97,3 +97,10 @@ def test_file_checks_over_a_landing_folder(spark):
     assert got == {"customer_research": True, "user_order_log": True, "user_activity_log": True}
     got = {r["table_name"]: r["arrived"] for r in files_arrived(spark, listing, date(2022, 5, 2)).collect()}
     assert got == {"customer_research": False, "user_order_log": True, "user_activity_log": False}
+
+
+def test_day_selection_by_file_name(spark):
+    from datetime import date
+
+    rows = read_csv_extract(spark, _landing(), "user_order_log", ORDER_SCHEMA, ds=date(2022, 5, 3))
+    assert sorted(r["uniq_id"] for r in rows.collect()) == ["u3", "u4"]

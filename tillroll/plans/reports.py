@@ -400,7 +400,7 @@ def count_distinct_customers(spark: SparkSession, extracts_dir: str) -> DataFram
     """Exact distinct customers of the order log and the activity log."""
     frames = [
         read_extract(spark, extracts_dir, name).agg(
-            quality.distinct_customers(None).cast("bigint").alias("distinct_customers")
+            quality.distinct_customers().cast("bigint").alias("distinct_customers")
         ).select(F.lit(name).alias("table_name"), "distinct_customers")
         for name in (ORDER_LOG, ACTIVITY_LOG)
     ]

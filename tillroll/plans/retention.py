@@ -4,8 +4,8 @@ For a week, the mart holds per item and city the row counts and money of the
 new, returning and refunded customer segments (see
 :mod:`tillroll.operators.segments`). By default the week is an ISO week
 number with years pooled, which is how the mart has always been keyed
-(``period_id`` 1 to 53). ``year_aware=True`` counts only the ISO year-week of
-the day and keys it as ``yyyyww``.
+(``period_id`` 1 to 53). A year-aware mart counts only the ISO year-week of
+the day and keys it as ``yyyyww`` (``year_week`` in :func:`retention_rows`).
 
 The mart is partitioned by ``period_id``: a refresh replaces one week and
 keeps the others.
@@ -18,6 +18,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll import schemas
 from tillroll.functions.dates import iso_week, iso_year_week
@@ -93,7 +94,7 @@ def mart_table(wh: Warehouse) -> str:
     ensure_table(
         wh.spark,
         table,
-        schemas.RETENTION.__class__([f for f in schemas.RETENTION.fields if f.name != "period_id"]),
+        T.StructType([f for f in schemas.RETENTION.fields if f.name != "period_id"]),
         schemas.RETENTION_PARTITIONS,
     )
     return table

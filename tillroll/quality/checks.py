@@ -70,7 +70,7 @@ def not_null_check(rows: DataFrame, table_name: str, column: str = "customer_id"
     )
 
 
-def distinct_customers(rows: DataFrame, column: str = "customer_id") -> Column:
+def distinct_customers(column: str = "customer_id") -> Column:
     """Exact number of distinct non-NULL values (not the approximate form)."""
     return F.count_distinct(F.col(column))
 
@@ -83,7 +83,7 @@ def distinct_value_check(
     column: str = "customer_id",
 ) -> DataFrame:
     """Distinct customers within ``expected ± tolerance``, both ends included."""
-    return rows.agg(distinct_customers(rows, column).alias("metric")).select(
+    return rows.agg(distinct_customers(column).alias("metric")).select(
         F.lit(table_name).alias("table_name"),
         F.lit(f"check_row_count_{table_name}").alias("check_name"),
         F.col("metric").cast("bigint"),
@@ -101,7 +101,7 @@ def log_checks(
     """Both log checks from one scan: the NULL check and the distinct-value check."""
     stats = rows.agg(
         F.count_if(F.col(column).isNull()).alias("null_rows"),
-        distinct_customers(rows, column).alias("metric"),
+        distinct_customers(column).alias("metric"),
     )
     null_check = stats.select(
         F.lit(table_name).alias("table_name"),
