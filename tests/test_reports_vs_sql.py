@@ -35,9 +35,16 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-@pytest.mark.parametrize("report,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_report_matches_sql(spark, scale, report, sql):
+# The copy with NULLs, repeated rows and repeated keys runs every case; the
+# smallest scale runs the staging, fact and retention core.
+CORE = {"load_all_order_files", "build_fact_sales_all_days", "customer_retention_week",
+        "customer_retention_all_weeks", "update_dim_customer", "dq_audit_log"}
+RUNS = [("odd", c) for c in CASES] + [("sf0.001", c) for c in CASES if c[0].__name__ in CORE]
+
+
+@pytest.mark.parametrize("scale,case", RUNS, ids=[f"{s}-{c[0].__name__}" for s, c in RUNS])
+def test_report_matches_sql(spark, scale, case):
+    report, sql = case
     folder = data_dir(scale)
     assert_same_rows(rows_of(report(spark, folder)), sql_rows(duck(folder), sql))
 

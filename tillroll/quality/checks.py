@@ -157,16 +157,16 @@ def files_arrived(
     """
     found = []
     for name in required:
-        rows = extracts[name]
-        hit = rows.where(is_day_file(F.col("source_file"), ds, name)).limit(1)
-        found.append(hit.select(F.lit(name).alias("table_name"), F.lit(True).alias("hit")))
-    hits = found[0]
+        hits = extracts[name].where(is_day_file(F.col("source_file"), ds, name))
+        found.append(
+            hits.agg((F.count(F.lit(1)) > 0).alias("arrived")).select(
+                F.lit(name).alias("table_name"), "arrived"
+            )
+        )
+    out = found[0]
     for f in found[1:]:
-        hits = hits.unionByName(f)
-    wanted = spark.createDataFrame([(n,) for n in required], "table_name string")
-    return wanted.join(F.broadcast(hits), "table_name", "left").select(
-        "table_name", F.coalesce(F.col("hit"), F.lit(False)).alias("arrived")
-    )
+        out = out.unionByName(f)
+    return out
 
 
 def _day_of_named_file(path: Column, extract: str) -> Column:
