@@ -6,7 +6,8 @@ from datetime import date
 
 from conftest import data_dir
 
-from tillroll.plans import facts, reports, retention, staging
+from tillroll.plans import facts, retention, staging
+from tillroll.sinks.tables import Warehouse
 from tillroll.sources.extracts import day_rows, read_extract
 
 
@@ -32,7 +33,8 @@ def test_fact_joins_calendar_by_broadcast_without_shuffle(spark):
 
 
 def test_retention_prunes_fact_partitions_and_stays_in_the_jvm(spark):
-    wh = reports._with_fact(spark, data_dir("sf0.001"), "plan")
+    wh = Warehouse.fresh(spark, "plan")
+    facts.build_fact_all(wh, staging.staged_orders(read_extract(spark, data_dir("sf0.001"), "user_order_log")))
     fact, cal = spark.table(facts.fact_table(wh)), spark.table(facts.calendar_table(wh))
     df = retention.retention_rows(fact, cal, weeks=[47])
     plan = plan_of(df)
@@ -44,7 +46,8 @@ def test_retention_prunes_fact_partitions_and_stays_in_the_jvm(spark):
 
 
 def test_day_fact_pushes_time_range_to_the_scan(spark):
-    wh = reports._staged(spark, data_dir("sf0.001"), "plan")
+    wh = Warehouse.fresh(spark, "plan")
+    staging.stage_order_rows(wh, read_extract(spark, data_dir("sf0.001"), "user_order_log"))
     staged = facts._staged_on(wh, date(2023, 11, 24), date(2023, 11, 24))
     plan = plan_of(staged.select("date_time"))
     assert "PushedFilters: [IsNotNull(date_time), GreaterThanOrEqual(date_time" in plan

@@ -92,11 +92,16 @@ def _staged_on(wh: Warehouse, start: date | None, end: date | None) -> DataFrame
     return staged
 
 
-def build_fact_all(wh: Warehouse) -> str:
-    """Build the fact over every staged order, replacing the days it covers."""
+def build_fact_all(wh: Warehouse, staged: DataFrame | None = None) -> str:
+    """Build the fact over every staged order, replacing the days it covers.
+
+    ``staged`` defaults to the stored staged orders; a caller holding staged
+    rows in a plan can pass them instead.
+    """
     table = fact_table(wh)
     cal = wh.spark.table(calendar_table(wh))
-    overwrite_partitions(fact_rows(_staged_on(wh, None, None), cal), table)
+    rows = staged if staged is not None else _staged_on(wh, None, None)
+    overwrite_partitions(fact_rows(rows, cal), table)
     return table
 
 

@@ -42,16 +42,6 @@ def _staged(spark: SparkSession, extracts_dir: str, label: str) -> Warehouse:
     return wh
 
 
-def _with_fact(spark: SparkSession, extracts_dir: str, label: str) -> Warehouse:
-    wh = _staged(spark, extracts_dir, label)
-    facts.build_fact_all(wh)
-    return wh
-
-
-def _fact_and_calendar(wh: Warehouse) -> tuple[DataFrame, DataFrame]:
-    return wh.spark.table(facts.fact_table(wh)), wh.spark.table(facts.calendar_table(wh))
-
-
 def _fact_in_flight(spark: SparkSession, extracts_dir: str) -> tuple[DataFrame, DataFrame]:
     """Fact rows derived from the extract in one plan, without storing staging or the fact.
 
@@ -155,7 +145,8 @@ def migrate_status_column(spark: SparkSession, extracts_dir: str) -> DataFrame:
 
 def build_fact_sales_all_days(spark: SparkSession, extracts_dir: str) -> DataFrame:
     """The sales fact over all staged orders, stored by sale day."""
-    wh = _with_fact(spark, extracts_dir, "fact")
+    wh = Warehouse.fresh(spark, "fact")
+    facts.build_fact_all(wh, staging.staged_orders(_orders(spark, extracts_dir), staging.FACT_INPUTS))
     return facts.read_fact(wh)
 
 
@@ -222,8 +213,8 @@ def customer_retention_merged_segments(
 
 def customer_retention_all_weeks(spark: SparkSession, extracts_dir: str) -> DataFrame:
     """Retention mart for every week number, stored one partition per week."""
-    wh = _with_fact(spark, extracts_dir, "retall")
-    retention.build_all_weeks(wh)
+    wh = Warehouse.fresh(spark, "retall")
+    retention.build_all_weeks(wh, *_fact_in_flight(spark, extracts_dir))
     return retention.read_mart(wh)
 
 
@@ -233,10 +224,11 @@ def _stored_mart(spark: SparkSession, extracts_dir: str, wh: Warehouse) -> None:
 
 def refresh_retention_week(spark: SparkSession, extracts_dir: str, ds: date = REPORT_DAY) -> DataFrame:
     """The stored mart after refreshing ``ds``'s week twice; other weeks unchanged."""
-    wh = _with_fact(spark, extracts_dir, "refresh")
+    wh = Warehouse.fresh(spark, "refresh")
     _stored_mart(spark, extracts_dir, wh)
-    retention.refresh_week(wh, ds)
-    retention.refresh_week(wh, ds)
+    fact, cal = _fact_in_flight(spark, extracts_dir)
+    retention.refresh_week(wh, ds, fact, cal)
+    retention.refresh_week(wh, ds, fact, cal)
     return retention.read_mart(wh)
 
 

@@ -106,15 +106,19 @@ def _fact_and_calendar(wh: Warehouse) -> tuple[DataFrame, DataFrame]:
     return wh.spark.table(fact_table(wh)), wh.spark.table(calendar_table(wh))
 
 
-def refresh_week(wh: Warehouse, ds: date) -> str:
+def refresh_week(
+    wh: Warehouse, ds: date, fact: DataFrame | None = None, cal: DataFrame | None = None
+) -> str:
     """Replace the stored rows of ``ds``'s week number and keep every other week.
 
     The week is derived once, from ``ds``; if the fresh computation has no
-    rows the week ends empty. Running it twice gives the same table.
+    rows the week ends empty. Running it twice gives the same table. ``fact``
+    and ``cal`` default to the stored fact and calendar.
     """
     table = mart_table(wh)
     week = ds.isocalendar()[1]
-    fact, cal = _fact_and_calendar(wh)
+    if fact is None:
+        fact, cal = _fact_and_calendar(wh)
     rows = retention_rows(fact, cal, weeks=[week])
     overwrite_partition(rows, table, {"period_id": week})
     return table
@@ -133,12 +137,15 @@ def refresh_weeks(wh: Warehouse, weeks: Iterable[int]) -> str:
     return table
 
 
-def build_all_weeks(wh: Warehouse) -> str:
+def build_all_weeks(
+    wh: Warehouse, fact: DataFrame | None = None, cal: DataFrame | None = None
+) -> str:
     """Compute every week number at once and store each as its own partition."""
     from tillroll.sinks.tables import overwrite_partitions
 
     table = mart_table(wh)
-    fact, cal = _fact_and_calendar(wh)
+    if fact is None:
+        fact, cal = _fact_and_calendar(wh)
     overwrite_partitions(retention_rows(fact, cal), table)
     return table
 
