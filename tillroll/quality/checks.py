@@ -47,10 +47,9 @@ def truthy(df: DataFrame) -> DataFrame:
     passed = F.lit(True)
     for t in tests:
         passed = passed & t
+    # A global aggregate returns one row even over no rows; NULL then fails.
     first = df.limit(1).select(passed.alias("passed"))
-    return df.sparkSession.range(1).join(first, how="left").select(
-        F.coalesce(F.col("passed"), F.lit(False)).alias("passed")
-    )
+    return first.agg(F.coalesce(F.bool_and("passed"), F.lit(False)).alias("passed"))
 
 
 def within_tolerance(metric: Column, expected: float, tolerance: float) -> Column:
