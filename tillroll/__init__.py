@@ -8,7 +8,8 @@ guards loads with data-quality checks recorded in an audit table.
 Layout:
 
 * ``functions``  column expressions (date keys, ISO weeks, signed amounts).
-* ``sources``    extract readers: Parquet extract tables and CSV landings.
+* ``sources``    extract readers: Parquet extract tables, CSV landings and
+  landing-folder listings.
 * ``sinks``      warehouse tables: creation, appends, partition replacement,
   column migrations and JDBC export.
 * ``operators``  DataFrame transforms (dedup, surrogate ids, segments,
@@ -17,5 +18,3 @@ Layout:
 * ``plans``      jobs that read, transform and write, plus report entry points.
 * ``streaming``  Structured Streaming ingestion of arriving files.
 """
-
-__all__ = ["config"]

@@ -37,7 +37,6 @@ from tillroll.sinks.tables import (
     max_value,
     overwrite_partitions,
     recreate_table,
-    table_exists,
 )
 from tillroll.sources.extracts import day_rows, history_rows
 
@@ -212,7 +211,3 @@ def staged_rows_without_status(wh: Warehouse, rows: DataFrame, name: str = ORDER
     start = reserve_ids(wh, table, staged.count())
     overwrite_partitions(assign_ids(staged, start, ["source_file", "line_no"]), table)
     return table
-
-
-def table_if_exists(wh: Warehouse, table: str) -> DataFrame | None:
-    return wh.spark.table(table) if table_exists(wh.spark, table) else None

@@ -6,7 +6,6 @@ from tillroll.quality.checks import (
     distinct_customers,
     distinct_value_check,
     files_arrived,
-    landed_files,
     log_checks,
     not_null_check,
     primary_key_check,
@@ -20,7 +19,6 @@ __all__ = [
     "distinct_customers",
     "distinct_value_check",
     "files_arrived",
-    "landed_files",
     "log_checks",
     "not_null_check",
     "primary_key_check",

@@ -130,18 +130,6 @@ def primary_key_check(rows: DataFrame, table_name: str, key: str = "id") -> Data
     )
 
 
-def landed_files(extracts: dict[str, DataFrame]) -> DataFrame:
-    """Distinct ``(table_name, source_file)`` over several extract tables."""
-    frames = [
-        rows.select(F.lit(name).alias("table_name"), "source_file").distinct()
-        for name, rows in extracts.items()
-    ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 def files_arrived(
     spark: SparkSession,
     extracts: dict[str, DataFrame],

@@ -1,0 +1,2 @@
+"""Extract readers: Parquet extract tables, landed CSV files bound by header
+name, and listings of a landing folder."""
