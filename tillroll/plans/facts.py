@@ -85,10 +85,7 @@ def _staged_on(wh: Warehouse, start: date | None, end: date | None) -> DataFrame
     if start is not None:
         # A range on the raw timestamp reaches the Parquet scan, whose
         # row-group statistics skip the rest of each date-sorted batch.
-        lo = datetime.combine(start, time())
-        hi = datetime.combine(end + timedelta(days=1), time())
-        staged = staged.where((F.col("date_time") >= F.lit(lo.isoformat(sep=" ")).cast("timestamp_ntz"))
-                              & (F.col("date_time") < F.lit(hi.isoformat(sep=" ")).cast("timestamp_ntz")))
+        staged = staged.where(_time_range(start, end))
     return staged
 
 
@@ -140,14 +137,42 @@ def rebuild_fact_days(wh: Warehouse, days: list) -> str:
         return table
     cal = wh.spark.table(calendar_table(wh))
     staged = wh.spark.table(staged_orders_table_name(wh))
-    dated = [d for d in days if d is not None]
-    keep = F.to_date("date_time").isin(dated)
+    dated = sorted(d for d in days if d is not None)
+    keep = _on_days(dated)
     if len(dated) < len(days):
         keep = keep | F.col("date_time").isNull()
     overwrite_partitions(fact_rows(staged.where(keep), cal), table)
     return table
 
 
+def _time_range(lo: date, hi: date):
+    start = datetime.combine(lo, time()).isoformat(sep=" ")
+    stop = datetime.combine(hi + timedelta(days=1), time()).isoformat(sep=" ")
+    return (F.col("date_time") >= F.lit(start).cast("timestamp_ntz")) & (
+        F.col("date_time") < F.lit(stop).cast("timestamp_ntz")
+    )
+
+
+def _on_days(days: list[date], max_ranges: int = 64):
+    """Rows dated on one of ``days``, as ``date_time`` ranges the scan can use.
+
+    Consecutive days merge into one range. Beyond ``max_ranges`` ranges the
+    test falls back to a set lookup on the date, which the scan cannot use.
+    """
+    ranges: list[list[date]] = []
+    for d in days:
+        if ranges and d - ranges[-1][1] == timedelta(days=1):
+            ranges[-1][1] = d
+        else:
+            ranges.append([d, d])
+    if len(ranges) > max_ranges:
+        return F.to_date("date_time").isin(days)
+    keep = F.lit(False)
+    for lo, hi in ranges:
+        keep = keep | _time_range(lo, hi)
+    return keep
+
+
 def staged_orders_table_name(wh: Warehouse) -> str:
     from tillroll.plans.staging import staged_orders_table
 
