@@ -86,3 +86,17 @@ def test_file_dates_and_weeks(spark):
         iso_week(F.lit(date(2022, 1, 1))), date_key(F.lit(date(2023, 11, 24)))
     ).first()
     assert tuple(row) == (52, 20231124)
+
+
+def test_day_filters_merge_consecutive_days(spark):
+    from datetime import datetime
+
+    from tillroll.plans.facts import on_days
+
+    days = [date(2022, 5, 2), date(2022, 5, 3), date(2022, 5, 9)]
+    rows = spark.createDataFrame(
+        [(datetime(2022, 5, d, h),) for d in range(1, 11) for h in (0, 23)], "date_time timestamp_ntz"
+    )
+    got = sorted({r[0].day for r in rows.where(on_days(days)).collect()})
+    assert got == [2, 3, 9]
+    assert sorted({r[0].day for r in rows.where(on_days(days, max_ranges=1)).collect()}) == [2, 3, 9]

@@ -138,7 +138,7 @@ def rebuild_fact_days(wh: Warehouse, days: list) -> str:
     cal = wh.spark.table(calendar_table(wh))
     staged = wh.spark.table(staged_orders_table_name(wh))
     dated = sorted(d for d in days if d is not None)
-    keep = _on_days(dated)
+    keep = on_days(dated)
     if len(dated) < len(days):
         keep = keep | F.col("date_time").isNull()
     overwrite_partitions(fact_rows(staged.where(keep), cal), table)
@@ -153,7 +153,7 @@ def _time_range(lo: date, hi: date):
     )
 
 
-def _on_days(days: list[date], max_ranges: int = 64):
+def on_days(days: list[date], max_ranges: int = 64):
     """Rows dated on one of ``days``, as ``date_time`` ranges the scan can use.
 
     Consecutive days merge into one range. Beyond ``max_ranges`` ranges the
