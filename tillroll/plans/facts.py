@@ -102,15 +102,17 @@ def build_fact_all(wh: Warehouse, staged: DataFrame | None = None) -> str:
     return table
 
 
-def build_fact_day(wh: Warehouse, ds: date) -> str:
+def build_fact_day(wh: Warehouse, ds: date, staged: DataFrame | None = None) -> str:
     """Build one business day of the fact from staged orders of any file.
 
     Only the ``ds`` partition is replaced, so a re-run stores one copy and a
-    day without orders ends empty.
+    day without orders ends empty. ``staged`` defaults to the stored staged
+    orders.
     """
     table = fact_table(wh)
     cal = wh.spark.table(calendar_table(wh))
-    rows = fact_rows(_staged_on(wh, ds, ds), cal).drop("sale_date")
+    day = _staged_on(wh, ds, ds) if staged is None else staged.where(_time_range(ds, ds))
+    rows = fact_rows(day, cal).drop("sale_date")
     overwrite_partition(rows, table, {"sale_date": ds})
     return table
 

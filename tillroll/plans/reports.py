@@ -1,9 +1,11 @@
 """Report entry points: each takes a session and a folder of extract tables.
 
 Every entry point reads the extract tables under ``extracts_dir`` (one
-Parquet table per extract, named after it), runs the warehouse jobs it
-describes in a fresh warehouse under the session's shared checkpoint folder,
-and returns the resulting table or report as a DataFrame.
+Parquet table per extract, named after it) and returns its table or report
+as a DataFrame. Tables a report is about (staging, the fact, the mart, the
+audit log, dimensions) are written into a fresh warehouse under the
+session's shared checkpoint folder and read back; inputs it only reads are
+derived inside its plan.
 """
 
 from __future__ import annotations
@@ -22,8 +24,8 @@ from tillroll.config import (
     RESEARCH,
     iso_week_days,
 )
-from tillroll.functions.dates import file_business_date
 from tillroll import quality
+from tillroll.functions.dates import file_business_date
 from tillroll.plans import dimensions, facts, retention, runs, staging
 from tillroll.quality import audit
 from tillroll.sinks.tables import Warehouse
@@ -152,9 +154,10 @@ def build_fact_sales_all_days(spark: SparkSession, extracts_dir: str) -> DataFra
 
 def build_fact_sales_day(spark: SparkSession, extracts_dir: str, ds: date = REPORT_DAY) -> DataFrame:
     """One business day of the fact, built twice to show a re-run replaces the day."""
-    wh = _staged(spark, extracts_dir, "factday")
-    facts.build_fact_day(wh, ds)
-    facts.build_fact_day(wh, ds)
+    wh = Warehouse.fresh(spark, "factday")
+    staged = staging.staged_orders(_orders(spark, extracts_dir), staging.FACT_INPUTS)
+    facts.build_fact_day(wh, ds, staged)
+    facts.build_fact_day(wh, ds, staged)
     return facts.read_fact(wh)
 
 
