@@ -44,12 +44,16 @@ def _partition_names(partitions: Sequence[str]) -> list[str]:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for the warehouse"
-        )
+    """The folder that driver and executors share for intermediate tables.
+
+    That is the one the cluster names in ``spark.checkpoint.dir``, or else the
+    session's checkpoint folder, or else a folder in the warehouse.
+    """
+    root = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_intermediate"
+    )
     return root.rstrip("/")
 
 
