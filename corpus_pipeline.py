@@ -19,8 +19,12 @@ def drop_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def drop_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the quality classifier accepts."""
-    return quality_classifier.keep_good(docs, read_table(spark, sf_dir, "labels"))
+    """Keep the documents that the quality classifier accepts.
+
+    It learns from all labelled documents, also those that the rules have dropped.
+    """
+    documents, labels = (read_table(spark, sf_dir, t) for t in ("documents", "labels"))
+    return quality_classifier.keep_good(docs, labels, documents)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

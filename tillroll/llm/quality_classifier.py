@@ -8,7 +8,7 @@ their Mahalanobis distances use Cholesky factors that are computed once.
 
 The class sums are exact sums over all labelled rows outside the held-out quarter.
 NULL texts are empty. Labels other than 0 and 1 and labels without a document are
-ignored. If a class has no labelled document, every score is 0.5.
+ignored. If a class has no labelled document, every score is the smoothed share of label 1.
 """
 
 from __future__ import annotations
@@ -72,11 +72,12 @@ class Discriminant:
     means: list[np.ndarray]
     whiten: list[np.ndarray]
     offsets: list[float]
+    share: float = 0.5
 
     def score(self, x: np.ndarray) -> np.ndarray:
         """The chance of label 1 for each row of statistics."""
         if not self.means:
-            return np.full(len(x), 0.5)
+            return np.full(len(x), self.share)
         bad, good = (
             offset - 0.5 * (((x - mean) @ whiten.T) ** 2).sum(1)
             for mean, whiten, offset in zip(self.means, self.whiten, self.offsets, strict=True)
@@ -86,9 +87,9 @@ class Discriminant:
 
 def fit(sums: dict[int, np.ndarray]) -> Discriminant:
     """The discriminant from each class's sums of ``[1, x] [1, x]'``."""
-    if set(sums) != {0, 1}:
-        return Discriminant([], [], [])
     counts = {k: s[0, 0] for k, s in sums.items()}
+    if set(sums) != {0, 1}:
+        return Discriminant([], [], [], (counts.get(1, 0) + 1) / (sum(counts.values()) + 2))
     means = {k: s[0, 1:] / counts[k] for k, s in sums.items()}
     own = {k: s[1:, 1:] / counts[k] - np.outer(means[k], means[k]) for k, s in sums.items()}
     total = sum(counts.values())
@@ -164,9 +165,15 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that reach ``THRESHOLD``, with all their columns."""
-    model = learn(measure(docs), labels)
+def keep_good(docs: DataFrame, labels: DataFrame, examples: DataFrame) -> DataFrame:
+    """The documents that reach ``THRESHOLD``, with all their columns.
+
+    The model learns from the labelled ``examples``, which can include documents that an
+    earlier filter has taken out of ``docs``. Without any labels every document stays.
+    """
+    model = learn(measure(examples), labels)
+    if not model.means and model.share == 0.5:
+        return docs
     rows = docs.select(F.struct("*").alias("doc"), F.col("text"))
     scored = map_texts(rows, {"score": "double"}, lambda texts: [model.score(statistics(texts))])
     return scored.where(F.col("score") >= THRESHOLD).select("doc.*")
