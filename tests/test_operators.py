@@ -99,4 +99,3 @@ def test_day_filters_merge_consecutive_days(spark):
     )
     got = sorted({r[0].day for r in rows.where(on_days(days)).collect()})
     assert got == [2, 3, 9]
-    assert sorted({r[0].day for r in rows.where(on_days(days, max_ranges=1)).collect()}) == [2, 3, 9]

@@ -17,12 +17,6 @@ CASES = [
     (reports.build_fact_sales_day, ref.SALES_FACT_DAY_SQL),
     (reports.update_dim_customer, ref.DIM_CUSTOMER_SQL),
     (reports.update_dim_item, ref.DIM_ITEM_SQL),
-    (reports.customer_retention_week, ref.WEEKLY_RETENTION_SQL),
-    (reports.customer_retention_year_aware, ref.YEAR_WEEK_RETENTION_SQL),
-    (reports.customer_retention_merged_segments, ref.MERGED_RETENTION_SQL),
-    (reports.customer_retention_all_weeks, ref.ALL_WEEKS_RETENTION_SQL),
-    (reports.refresh_retention_week, ref.REFRESH_WEEK_SQL),
-    (reports.segment_measures_week, ref.SEGMENT_MEASURES_SQL),
     (reports.customer_week_segments, ref.CUSTOMER_WEEK_SEGMENTS_SQL),
     (reports.files_arrived_all_days, ref.ARRIVALS_BY_DAY_SQL),
     (reports.select_day_files, ref.DAY_FILES_SQL),

@@ -56,6 +56,15 @@ def calendar_table(wh: Warehouse, start: date = BUSINESS_START, end: date = BUSI
     return table
 
 
+def extend_calendar(wh: Warehouse, end: date) -> str:
+    """Add the days after the last stored one up to ``end``; stored days stay."""
+    table = calendar_table(wh)
+    last = wh.read(table).agg(F.max("date_actual")).first()[0]
+    if last < end:
+        append(calendar(wh.spark, last + timedelta(days=1), end), table)
+    return table
+
+
 def fact_rows(staged: DataFrame, cal: DataFrame) -> DataFrame:
     """Fact rows of staged orders, with ``sale_date`` for partitioning."""
     days = F.broadcast(cal.select("date_actual", "date_id"))
@@ -155,24 +164,14 @@ def _time_range(lo: date, hi: date):
     )
 
 
-def on_days(days: list[date], max_ranges: int = 64):
-    """Rows dated on one of ``days``, as ``date_time`` ranges the scan can use.
+def on_days(days: list[date]):
+    """Rows dated on one of ``days``.
 
-    Consecutive days merge into one range. Beyond ``max_ranges`` ranges the
-    test falls back to a set lookup on the date, which the scan cannot use.
+    The range from the first to the last day reaches the Parquet scan.
     """
-    ranges: list[list[date]] = []
-    for d in days:
-        if ranges and d - ranges[-1][1] == timedelta(days=1):
-            ranges[-1][1] = d
-        else:
-            ranges.append([d, d])
-    if len(ranges) > max_ranges:
-        return F.to_date("date_time").isin(days)
-    keep = F.lit(False)
-    for lo, hi in ranges:
-        keep = keep | _time_range(lo, hi)
-    return keep
+    if not days:
+        return F.lit(False)
+    return _time_range(min(days), max(days)) & F.to_date("date_time").isin(days)
 
 
 def staged_orders_table_name(wh: Warehouse) -> str:

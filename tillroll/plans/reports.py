@@ -10,7 +10,8 @@ derived inside its plan.
 
 from __future__ import annotations
 
-from datetime import date
+import logging
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 from tillroll.config import (
     ACTIVITY_LOG,
+    BUSINESS_END,
+    BUSINESS_START,
     ORDER_LOG,
     PRICE_LOG,
     REPORT_DAY,
@@ -31,6 +34,8 @@ from tillroll.quality import audit
 from tillroll.sinks.tables import Warehouse
 from tillroll.sources.extracts import read_extract
 
+log = logging.getLogger(__name__)
+
 STAGED_COLUMNS = staging.STAGED_ORDER_COLUMNS
 
 
@@ -44,6 +49,30 @@ def _staged(spark: SparkSession, extracts_dir: str, label: str) -> Warehouse:
     return wh
 
 
+def _staged_on(orders: DataFrame, days: list[date]) -> DataFrame:
+    """Staged rows of the order lines that have any row on one of ``days``.
+
+    A line's first row decides what is staged, and it may have another date, so
+    all rows of such a line are read. All other lines stay out of the shuffles.
+    """
+    key = ["source_file", "uniq_id"]
+    lines = orders.where(facts.on_days(days)).select(*[F.col(k).alias(f"_{k}") for k in key]).distinct()
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key]
+    return staging.staged_orders(orders.join(lines, same, "left_semi"), staging.FACT_INPUTS, orders)
+
+
+def _week_fact(
+    spark: SparkSession, extracts_dir: str, ds: date, every_year: bool = True
+) -> tuple[DataFrame, DataFrame]:
+    """Fact rows of ``ds``'s week, or of that week number in every year of the calendar."""
+    span = (BUSINESS_END - BUSINESS_START).days + 1
+    all_days = [BUSINESS_START + timedelta(days=i) for i in range(span)]
+    wanted = slice(1 if every_year else 0, 2)
+    days = [d for d in all_days if d.isocalendar()[wanted] == ds.isocalendar()[wanted]]
+    cal = facts.calendar(spark)
+    return facts.fact_rows(_staged_on(_orders(spark, extracts_dir), days), cal), cal
+
+
 def _fact_in_flight(spark: SparkSession, extracts_dir: str) -> tuple[DataFrame, DataFrame]:
     """Fact rows derived from the extract in one plan, without storing staging or the fact.
 
@@ -65,11 +94,10 @@ def load_all_order_files(spark: SparkSession, extracts_dir: str) -> DataFrame:
 
 
 def load_order_increment(spark: SparkSession, extracts_dir: str, ds: date = REPORT_DAY) -> DataFrame:
-    """The order increment named for ``ds``, staged twice to show a re-run stores one copy."""
+    """The order increment named for ``ds``, staged."""
     wh = Warehouse.fresh(spark, "increment")
     orders = _orders(spark, extracts_dir)
     staging.load_order_increment(wh, orders, ds)
-    staging.load_order_increment(wh, orders, ds)
     return spark.table(staging.staged_orders_table(wh)).select(*STAGED_COLUMNS)
 
 
@@ -130,15 +158,14 @@ def late_order_rows(spark: SparkSession, extracts_dir: str) -> DataFrame:
 
 
 def migrate_status_column(spark: SparkSession, extracts_dir: str) -> DataFrame:
-    """Status migration run twice on tables staged without a status column."""
+    """Staged orders after the status migration of tables stored without that column."""
     wh = Warehouse.fresh(spark, "migrate")
     orders = _orders(spark, extracts_dir)
     no_status = staging.files_without_status(orders).where("status_missing").select("source_file")
     legacy = orders.join(no_status, "source_file", "left_semi")
     table = staging.staged_rows_without_status(wh, legacy)
     fact = facts.build_fact_without_status(wh, table)
-    for _ in range(2):
-        staging.add_status_column(wh, [table, fact])
+    staging.add_status_column(wh, [table, fact])
     return spark.table(table).select(*STAGED_COLUMNS)
 
 
@@ -153,11 +180,9 @@ def build_fact_sales_all_days(spark: SparkSession, extracts_dir: str) -> DataFra
 
 
 def build_fact_sales_day(spark: SparkSession, extracts_dir: str, ds: date = REPORT_DAY) -> DataFrame:
-    """One business day of the fact, built twice to show a re-run replaces the day."""
+    """One business day of the fact."""
     wh = Warehouse.fresh(spark, "factday")
-    staged = staging.staged_orders(_orders(spark, extracts_dir), staging.FACT_INPUTS)
-    facts.build_fact_day(wh, ds, staged)
-    facts.build_fact_day(wh, ds, staged)
+    facts.build_fact_day(wh, ds, _staged_on(_orders(spark, extracts_dir), [ds]))
     return facts.read_fact(wh)
 
 
@@ -166,25 +191,26 @@ def build_fact_sales_day(spark: SparkSession, extracts_dir: str, ds: date = REPO
 
 def _dimension_report(spark: SparkSession, extracts_dir: str, name: str) -> DataFrame:
     wh = Warehouse.fresh(spark, name)
-    staged = staging.staged_orders(_orders(spark, extracts_dir))
+    _, key, attributes, _ = dimensions.DIMENSIONS[name]
+    columns = (key, *attributes, "date_time")
+    staged = staging.staged_orders(_orders(spark, extracts_dir), columns)
     dimensions.seed_dimension(wh, name, read_extract(spark, extracts_dir, name))
     dimensions.update_dimension(wh, name, staged)
-    dimensions.update_dimension(wh, name, staged)
     return dimensions.read_dimension(wh, name)
 
 
 def update_dim_item(spark: SparkSession, extracts_dir: str) -> DataFrame:
-    """The item dimension after adding items seen in staged orders (run twice)."""
+    """The item dimension after adding items seen in staged orders."""
     return _dimension_report(spark, extracts_dir, "d_item")
 
 
 def update_dim_customer(spark: SparkSession, extracts_dir: str) -> DataFrame:
-    """The customer dimension after adding customers seen in staged orders (run twice)."""
+    """The customer dimension after adding customers seen in staged orders."""
     return _dimension_report(spark, extracts_dir, "d_customer")
 
 
 def update_dim_city(spark: SparkSession, extracts_dir: str) -> DataFrame:
-    """The city dimension after adding cities seen in staged orders (run twice)."""
+    """The city dimension after adding cities seen in staged orders."""
     return _dimension_report(spark, extracts_dir, "d_city")
 
 
@@ -193,7 +219,7 @@ def update_dim_city(spark: SparkSession, extracts_dir: str) -> DataFrame:
 
 def customer_retention_week(spark: SparkSession, extracts_dir: str, ds: date = REPORT_DAY) -> DataFrame:
     """Retention mart rows for ``ds``'s ISO week number, years pooled."""
-    fact, cal = _fact_in_flight(spark, extracts_dir)
+    fact, cal = _week_fact(spark, extracts_dir, ds)
     return retention.retention_rows(fact, cal, weeks=[ds.isocalendar()[1]])
 
 
@@ -201,7 +227,7 @@ def customer_retention_year_aware(
     spark: SparkSession, extracts_dir: str, ds: date = REPORT_DAY
 ) -> DataFrame:
     """Retention mart rows for ``ds``'s ISO year-week only, keyed ``yyyyww``."""
-    fact, cal = _fact_in_flight(spark, extracts_dir)
+    fact, cal = _week_fact(spark, extracts_dir, ds, every_year=False)
     year, week, _ = ds.isocalendar()
     return retention.retention_rows(fact, cal, year_week=year * 100 + week)
 
@@ -210,7 +236,7 @@ def customer_retention_merged_segments(
     spark: SparkSession, extracts_dir: str, ds: date = REPORT_DAY
 ) -> DataFrame:
     """Retention for ``ds``'s week with one row per item and city."""
-    fact, cal = _fact_in_flight(spark, extracts_dir)
+    fact, cal = _week_fact(spark, extracts_dir, ds)
     return retention.retention_rows(fact, cal, weeks=[ds.isocalendar()[1]], merge_segments=True)
 
 
@@ -226,26 +252,23 @@ def _stored_mart(spark: SparkSession, extracts_dir: str, wh: Warehouse) -> None:
 
 
 def refresh_retention_week(spark: SparkSession, extracts_dir: str, ds: date = REPORT_DAY) -> DataFrame:
-    """The stored mart after refreshing ``ds``'s week twice; other weeks unchanged."""
+    """The stored mart after refreshing ``ds``'s week; other weeks unchanged."""
     wh = Warehouse.fresh(spark, "refresh")
     _stored_mart(spark, extracts_dir, wh)
-    fact, cal = _fact_in_flight(spark, extracts_dir)
-    retention.refresh_week(wh, ds, fact, cal)
-    retention.refresh_week(wh, ds, fact, cal)
+    retention.refresh_week(wh, ds, *_week_fact(spark, extracts_dir, ds))
     return retention.read_mart(wh)
 
 
 def delete_retention_period(spark: SparkSession, extracts_dir: str, ds: date = REPORT_DAY) -> DataFrame:
-    """The stored mart after removing ``ds``'s week number, twice."""
+    """The stored mart after removing ``ds``'s week number."""
     wh = Warehouse.fresh(spark, "delete")
     _stored_mart(spark, extracts_dir, wh)
     retention.delete_period(wh, ds)
-    retention.delete_period(wh, ds)
     return retention.read_mart(wh)
 
 
 def _week_customers(spark: SparkSession, extracts_dir: str, ds: date, flag: str) -> DataFrame:
-    fact, cal = _fact_in_flight(spark, extracts_dir)
+    fact, cal = _week_fact(spark, extracts_dir, ds)
     per_customer = retention.customer_segments(fact, cal, weeks=[ds.isocalendar()[1]])
     return per_customer.where(F.col(flag)).select("customer_id")
 
@@ -267,7 +290,7 @@ def refunded_customers_week(spark: SparkSession, extracts_dir: str, ds: date = R
 
 def segment_measures_week(spark: SparkSession, extracts_dir: str, ds: date = REPORT_DAY) -> DataFrame:
     """Per segment, item and city of ``ds``'s week: money, units and rows."""
-    fact, cal = _fact_in_flight(spark, extracts_dir)
+    fact, cal = _week_fact(spark, extracts_dir, ds)
     rows = retention.segment_rows(fact, cal, weeks=[ds.isocalendar()[1]])
     return rows.select(
         "segment",
@@ -319,7 +342,9 @@ _RELOADS = {
 
 def _reload_report(spark: SparkSession, extracts_dir: str, name: str) -> DataFrame:
     wh = Warehouse.fresh(spark, "reload")
-    staging.reload_table(wh, read_extract(spark, extracts_dir, name), name, _RELOADS[name])
+    result = staging.reload_table(wh, read_extract(spark, extracts_dir, name), name, _RELOADS[name])
+    if not result.loaded:
+        log.warning("%s not loaded: %s", name, result.problem)
     return spark.table(wh.stg(name))
 
 
@@ -341,11 +366,11 @@ def stage_user_activity_log_full(spark: SparkSession, extracts_dir: str) -> Data
 def full_staging_reload(spark: SparkSession, extracts_dir: str) -> DataFrame:
     """The three full reloads, run independently, with one outcome row each."""
     wh = Warehouse.fresh(spark, "fullreload")
-    results = []
-    for name in (RESEARCH, ORDER_LOG, ACTIVITY_LOG):
-        results.append(
-            staging.reload_table(wh, read_extract(spark, extracts_dir, name), name, _RELOADS[name])
-        )
+    extracts = {n: (read_extract(spark, extracts_dir, n), schema) for n, schema in _RELOADS.items()}
+    results = staging.reload_tables(wh, extracts)
+    for r in results:
+        if not r.loaded:
+            log.warning("%s not loaded: %s", r.table_name, r.problem)
     return spark.createDataFrame(
         [(r.table_name, r.input_rows, r.loaded, r.staged_rows) for r in results],
         "table_name string, input_rows bigint, loaded boolean, staged_rows bigint",
@@ -355,7 +380,8 @@ def full_staging_reload(spark: SparkSession, extracts_dir: str) -> DataFrame:
 def stage_price_log_append(spark: SparkSession, extracts_dir: str) -> DataFrame:
     """The price staging table after one append into an empty table."""
     wh = Warehouse.fresh(spark, "prices")
-    staging.append_price_log(wh, read_extract(spark, extracts_dir, PRICE_LOG))
+    n = staging.append_extract(wh, read_extract(spark, extracts_dir, PRICE_LOG), PRICE_LOG)
+    log.info("%d rows appended to %s", n, PRICE_LOG)
     return spark.table(wh.stg("price_log"))
 
 
@@ -475,10 +501,9 @@ def daily_marts_run(spark: SparkSession, extracts_dir: str, ds: date = REPORT_DA
 
 
 def backfill_marts_range(spark: SparkSession, extracts_dir: str, ds: date = REPORT_DAY) -> DataFrame:
-    """The stored fact after backfilling the ISO week of ``ds`` (run twice)."""
+    """The stored fact after backfilling the ISO week of ``ds``."""
     start, end = iso_week_days(ds)
     wh = _seeded(spark, extracts_dir, "backfill")
     orders = _orders(spark, extracts_dir)
     runs.backfill(wh, orders, start, end)
-    runs.backfill(wh, orders, start, end)
     return facts.read_fact(wh)

@@ -13,15 +13,17 @@ Order files are staged with these rules:
   column) gets ``status = 'shipped'``; other files keep their exact values.
 
 Staged orders are partitioned by ``batch_date``, the business date in the file
-name, and sorted by ``date_time`` inside each batch. A load replaces the batches it brings and keeps all
-others, so re-running a load stores one copy.
+name, and sorted by ``date_time`` inside each batch. A load replaces the files it brings and keeps all
+others, also those of the same date. A row that was stored before keeps its surrogate id, so running
+a load again changes nothing.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,19 +51,24 @@ def files_without_status(rows: DataFrame) -> DataFrame:
 
 
 # Columns every staging step needs: the file position, the key and the status.
+_LINE = ["source_file", "line_no"]
 _STAGING_KEYS = ("uniq_id", "status", "source_file", "line_no")
 
 # What the sales fact reads from staged orders.
 FACT_INPUTS = ("date_time", "item_id", "customer_id", "city_id", "quantity", "payment_amount")
 
 
-def staged_orders(rows: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
+def staged_orders(
+    rows: DataFrame, columns: tuple[str, ...] | None = None, all_rows: DataFrame | None = None
+) -> DataFrame:
     """Staged order rows of the given extract rows, without surrogate ids.
 
     Adds ``batch_date``: the file's business date, or the reserved history
     batch for files without one. ``columns`` keeps only those order columns
     (plus key, status and file position), so the scan reads no more than a
     downstream plan needs: the first-row pick carries every kept column.
+    A caller that passes only some rows of a file gives the whole files as
+    ``all_rows``, which say whether a file has a status at all.
     """
     fields = [
         f for f in schemas.ORDER_COLUMNS.fields
@@ -73,9 +80,7 @@ def staged_orders(rows: DataFrame, columns: tuple[str, ...] | None = None) -> Da
         F.col("line_no").cast("int"),
     )
     first = keep_first(typed, ["source_file", "uniq_id"], ["line_no"])
-    # One row per landed file: bounded by the file count, which Spark's file
-    # index already holds on the driver.
-    flags = F.broadcast(files_without_status(first))
+    flags = files_without_status(rows if all_rows is None else all_rows)
     staged = first.join(flags, "source_file").withColumn(
         "status",
         F.when(F.col("status_missing"), F.lit(SHIPPED)).otherwise(F.col("status")),
@@ -116,17 +121,38 @@ def reserve_ids(wh: Warehouse, table: str, count: int) -> int:
 
 
 def stage_order_rows(wh: Warehouse, rows: DataFrame) -> None:
-    """Stage the given order extract rows, replacing the batches they bring.
+    """Stage the given order extract rows, replacing the files they bring."""
+    store_staged(wh, staged_orders(rows))
 
-    The staged rows are checkpointed before numbering, which fixes their
-    partitions so surrogate ids survive a lost executor, and cuts the lineage
-    back to the extract.
+
+def store_staged(wh: Warehouse, staged: DataFrame) -> None:
+    """Store staged rows, each landed file replacing its earlier version.
+
+    The rows are checkpointed before numbering, which fixes their partitions so
+    surrogate ids survive a lost executor, and cuts the lineage back to the
+    extract. Only the dates that the rows bring are read back and rewritten.
     """
     table = staged_orders_table(wh)
-    staged = staged_orders(rows).checkpoint(eager=True)
-    start = reserve_ids(wh, table, staged.count())
-    numbered = assign_ids(staged, start, ["source_file", "line_no"])
-    overwrite_partitions(numbered, table, cluster_by=["date_time"])
+    staged = staged.checkpoint(eager=True)
+    # One value per file date.
+    dates = [r[0] for r in staged.select("batch_date").distinct().collect()]
+    stored = wh.read(table).where(F.col("batch_date").isin(dates))
+    if not dates or stored.isEmpty():
+        numbered = assign_ids(staged, reserve_ids(wh, table, staged.count()), _LINE)
+        overwrite_partitions(numbered, table, cluster_by=["date_time"])
+        return
+    known = staged.join(stored.select(*_LINE, "id"), _LINE, "left")
+    fresh = known.where("id IS NULL").drop("id").checkpoint(eager=True)
+    others = stored.join(staged.select("source_file").distinct(), "source_file", "left_anti")
+    columns = wh.spark.table(table).columns
+    merged = (
+        known.where("id IS NOT NULL")
+        .unionByName(assign_ids(fresh, reserve_ids(wh, table, fresh.count()), _LINE))
+        .select(*columns)
+        .union(others.select(*columns))
+    )
+    # Materialised first: the write replaces partitions that it reads.
+    overwrite_partitions(merged.checkpoint(eager=True), table, cluster_by=["date_time"])
 
 
 def load_order_increment(wh: Warehouse, order_rows: DataFrame, ds) -> None:
@@ -160,6 +186,7 @@ class ReloadResult:
     input_rows: int
     loaded: bool
     staged_rows: int
+    problem: str = ""
 
 
 def key_problems(rows: DataFrame, key: str = "id") -> DataFrame:
@@ -189,17 +216,36 @@ def reload_table(
         typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         append(typed, table)
     staged = wh.spark.table(table).count() if loaded else 0
-    return ReloadResult(name, int(problems["input_rows"]), loaded, int(staged))
-
-
-def append_price_log(wh: Warehouse, rows: DataFrame) -> int:
-    """Append the price extract with the columns its header names; no checks."""
-    table = wh.stg("price_log")
-    ensure_table(wh.spark, table, schemas.PRICE_LOG)
-    typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in schemas.PRICE_LOG.fields])
-    before = wh.spark.table(table).count()
-    append(typed, table)
-    return wh.spark.table(table).count() - before
+    problem = "" if loaded else f"{problems['null_ids']} NULL and {problems['repeated_ids']} repeated ids"
+    return ReloadResult(name, int(problems["input_rows"]), loaded, int(staged), problem)
+
+
+def reload_tables(
+    wh: Warehouse, extracts: dict[str, tuple[DataFrame, T.StructType]]
+) -> list[ReloadResult]:
+    """Reload several tables; one that fails is recreated empty and leaves the others alone."""
+    results = []
+    for name, (rows, schema) in extracts.items():
+        try:
+            results.append(reload_table(wh, rows, name, schema))
+        except PySparkException as failure:
+            recreate_table(wh.spark, wh.stg(name), schema)
+            reason = str(failure).splitlines()[0]
+            results.append(ReloadResult(name, rows.count(), False, 0, reason))
+    return results
+
+
+def append_extract(wh: Warehouse, rows: DataFrame, name: str) -> int:
+    """Append an extract as it is and return the number of rows appended.
+
+    The staging table takes its columns from the first extract; a later extract
+    with a column that the table lacks fails.
+    """
+    table = wh.stg(name)
+    ensure_table(wh.spark, table, rows.schema)
+    appended = Observation()
+    append(rows.observe(appended, F.count(F.lit(1)).alias("rows")), table)
+    return int(appended.get["rows"])
 
 
 def staged_rows_without_status(wh: Warehouse, rows: DataFrame, name: str = ORDER_LOG) -> str:

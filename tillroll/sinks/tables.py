@@ -139,10 +139,15 @@ def _by_table_order(spark: SparkSession, df: DataFrame, table: str) -> DataFrame
 
 
 def append(df: DataFrame, table: str) -> None:
-    """Append rows by column name. Columns the rows lack take their defaults."""
+    """Append rows by column name. Columns the rows lack take their defaults.
+
+    A column that the table lacks fails the append, so nothing is lost unseen.
+    """
     spark = df.sparkSession
     have = set(df.columns)
     cols = spark.table(table).columns
+    if unknown := sorted(have - set(cols)):
+        raise ValueError(f"{table} has no column {', '.join(unknown)}")
     if all(c in have for c in cols):
         _clustered(df.select(*cols), table).write.insertInto(table)
         return

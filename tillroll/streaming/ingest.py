@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from tillroll import schemas
 from tillroll.functions.dates import file_business_date
 from tillroll.plans import facts, retention, staging
-from tillroll.sinks.tables import Warehouse, append, ensure_table, overwrite_partitions
+from tillroll.sinks.tables import Warehouse, append, ensure_table
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -128,8 +128,7 @@ def file_checks_handler(wh: Warehouse) -> BatchHandler:
     def handle(batch: DataFrame, batch_id: int) -> None:
         bwh = wh.using(batch.sparkSession)
         table = file_checks_table(bwh)
-        # One row per audited file: bounded by the number of landed files.
-        seen = F.broadcast(bwh.read(table).select("source_file"))
+        seen = bwh.read(table).select("source_file")
         fresh = file_checks(batch).join(seen, "source_file", "left_anti").checkpoint(eager=True)
         append(fresh, table)
 
@@ -147,10 +146,7 @@ def first_delivery(rows: DataFrame) -> DataFrame:
     Whole-row repeats inside one delivery stay; a second delivery of the same
     file, in the same batch or later, adds nothing.
     """
-    # One row per source file in the batch.
-    firsts = F.broadcast(
-        rows.groupBy("source_file").agg(F.min("_landed_path").alias("_landed_path"))
-    )
+    firsts = rows.groupBy("source_file").agg(F.min("_landed_path").alias("_landed_path"))
     return rows.join(firsts, ["source_file", "_landed_path"], "left_semi").drop("_landed_path")
 
 
@@ -161,23 +157,20 @@ def activity_table(wh: Warehouse) -> str:
 
 
 def activity_handler(wh: Warehouse) -> BatchHandler:
-    """Stage each batch of activity files, replacing the file days it brings.
+    """Append the files of each batch that are not staged yet.
 
-    A file day whose file was staged before is skipped, so a re-delivered file
-    is never added twice; a replayed batch rewrites the same partitions.
+    So neither a re-delivered file nor a replayed batch is added twice, and
+    several files of one day all stay. Only the batch's own dates are read back.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         bwh = wh.using(batch.sparkSession)
         table = activity_table(bwh)
         rows = first_delivery(batch).withColumn("batch_date", file_business_date(F.col("source_file")))
-        # One row per staged file: bounded by the number of landed files.
-        staged_files = F.broadcast(
-            bwh.read(table).select("source_file").distinct()
-        )
-        # Materialised first: the write replaces partitions of the table it read.
-        fresh = rows.join(staged_files, "source_file", "left_anti").checkpoint(eager=True)
-        overwrite_partitions(fresh, table)
+        dates = [r[0] for r in rows.select("batch_date").distinct().collect()]
+        stored = bwh.read(table).where(F.col("batch_date").isin(dates))
+        fresh = rows.join(stored.select("source_file").distinct(), "source_file", "left_anti")
+        append(fresh, table)
 
     return handle
 
