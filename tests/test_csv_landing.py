@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import date
 from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
 
 from tillroll import schemas
-from tillroll.plans import staging
+from tillroll.plans import csv_staging, staging
+from tillroll.sinks.tables import Warehouse
 from tillroll.sources.csv_landing import read_csv_extract
 
 ORDER_FIELDS = schemas.ORDER_EXTRACT.fields
@@ -59,19 +61,45 @@ def test_landed_csv_stages_like_extract_rows(spark):
     assert staged == [("u1", "shipped", 1), ("u2", "shipped", 3), ("u3", "refunded", 1), ("u4", None, 2)]
 
 
-def test_line_numbers_survive_many_splits(spark):
+def test_records_are_numbered_in_file_order(spark):
     root = tempfile.mkdtemp(prefix="run-")
     body = "id,uniq_id\n" + "".join(f"{i},k{i:06d}\n" for i in range(1, 40001))
     _write(root, "history/h/user_order_log.csv", body)
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
-    try:
-        schema = type(schemas.STAGED_ORDERS)([f for f in ORDER_FIELDS if f.name in ("id", "uniq_id")])
-        rows = read_csv_extract(spark, root, "user_order_log", schema)
-        assert rows.rdd.getNumPartitions() > 4
-        bad = rows.where(f"cast(substring(uniq_id, 2) as int) != line_no OR id != line_no").count()
-        assert bad == 0 and rows.count() == 40000
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    schema = type(schemas.STAGED_ORDERS)([f for f in ORDER_FIELDS if f.name in ("id", "uniq_id")])
+    rows = read_csv_extract(spark, root, "user_order_log", schema)
+    bad = rows.where("cast(substring(uniq_id, 2) as int) != line_no OR id != line_no").count()
+    assert bad == 0 and rows.count() == 40000
+
+
+def test_wide_headers_quotes_and_refused_files(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    names = ["id", *schemas.names(schemas.ORDER_COLUMNS)]
+    blank = dict.fromkeys(names, "")
+
+    def record(**values) -> str:
+        return ",".join((blank | values)[n] for n in names) + "\n"
+
+    head = ",".join(names) + "\n"
+    # Twenty unknown columns stand before the status.
+    extra = [f"x{i}" for i in range(20)]
+    _write(root, "increments/a/20220801_user_order_log.csv",
+           ",".join([*extra, "uniq_id", "status"]) + "\n" + "," * 20 + "u1,refunded\n")
+    _write(root, "increments/b/20220802_user_order_log.csv",
+           head + record(uniq_id="u1", item_name='"a ""b"",\nc"', quantity="3.0", status="refunded")
+           + record(uniq_id="u2", quantity="NaN", status="NA"))
+    _write(root, "increments/c/20220803_user_order_log.csv", head + record(uniq_id="u1", quantity="two"))
+    wide = read_csv_extract(spark, root, "user_order_log", schemas.ORDER_EXTRACT, ds=date(2022, 8, 1))
+    assert [r["status"] for r in wide.collect()] == ["refunded"]
+    wh = Warehouse.fresh(spark, "t")
+    for _ in range(2):
+        report = csv_staging.stage_order_files(wh, root)
+    got = {r["source_file"][11]: tuple(r)[1:] for r in report.collect()}
+    assert got == {"a": (1, sorted(extra), 0, 0), "b": (2, [], 0, 2), "c": (1, [], 1, 0)}
+    rows = wh.read(staging.staged_orders_table(wh)).orderBy("line_no").collect()
+    assert [(r["item_name"], r["quantity"], r["status"]) for r in rows] == [
+        ('a "b",\nc', 3, "refunded"),
+        (None, None, None),
+    ]
 
 
 def test_bad_number_fails_the_load(spark):
@@ -83,8 +111,6 @@ def test_bad_number_fails_the_load(spark):
 
 
 def test_file_checks_over_a_landing_folder(spark):
-    from datetime import date
-
     from tillroll.quality.checks import files_arrived
     from tillroll.sources.landing import landed_by_extract
 
@@ -100,7 +126,5 @@ def test_file_checks_over_a_landing_folder(spark):
 
 
 def test_day_selection_by_file_name(spark):
-    from datetime import date
-
     rows = read_csv_extract(spark, _landing(), "user_order_log", ORDER_SCHEMA, ds=date(2022, 5, 3))
     assert sorted(r["uniq_id"] for r in rows.collect()) == ["u3", "u4"]

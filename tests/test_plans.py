@@ -6,7 +6,7 @@ from datetime import date
 
 from conftest import data_dir
 
-from tillroll.plans import facts, retention, staging
+from tillroll.plans import facts, reports, retention, staging
 from tillroll.sinks.tables import Warehouse
 from tillroll.sources.extracts import day_rows, read_extract
 
@@ -38,7 +38,7 @@ def test_retention_prunes_fact_partitions_and_stays_in_the_jvm(spark):
     fact, cal = spark.table(facts.fact_table(wh)), spark.table(facts.calendar_table(wh))
     df = retention.retention_rows(fact, cal, weeks=[47])
     plan = plan_of(df)
-    assert "PartitionFilters: [isnotnull(sale_date" in plan or "PartitionFilters: [" in plan
+    assert "PartitionFilters: [isnotnull(sale_date" in plan
     assert "weekofyear(sale_date" in plan
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas"):
         assert python_node not in plan
@@ -57,3 +57,9 @@ def test_day_file_filter_reaches_the_scan(spark):
     rows = read_extract(spark, data_dir("sf0.001"), "user_order_log")
     plan = plan_of(day_rows(rows, date(2023, 11, 24), "user_order_log").select("source_file"))
     assert "PushedFilters" in plan and "StringEndsWith" in plan
+
+
+def test_week_report_keeps_other_weeks_out_of_the_dedup(spark):
+    plan = plan_of(reports.customer_retention_week(spark, data_dir("sf0.001")))
+    assert "LeftSemi" in plan and "GreaterThanOrEqual(date_time" in plan
+    assert "first_name" not in plan
