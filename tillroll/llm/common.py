@@ -57,6 +57,24 @@ def broadcast_if_small(df: DataFrame, label: str) -> DataFrame:
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
+def releasing(
+    run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], clear: Callable | None = None
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``run``, giving its memory back at the end of each task.
+
+    Spark keeps Python workers for later tasks, and what they hold adds up beside
+    the executor's heap. ``clear`` empties tables that the worker has built up.
+    """
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        if clear:
+            clear()
+        pa.default_memory_pool().release_unused()
+
+    return task
+
+
 def arrow_columns(
     batch: pa.RecordBatch, fields: dict[str, str], columns: Sequence, drop: str = ""
 ) -> pa.RecordBatch:
@@ -76,11 +94,13 @@ def map_texts(
     work: Callable[[list[str]], Sequence],
     keep_text: bool = False,
     text: str = "text",
+    clear: Callable | None = None,
 ) -> DataFrame:
     """Replace column ``text`` by the columns that ``work`` computes from it.
 
     ``work`` gets a list of whole texts (NULL as an empty one) and returns one
-    sequence per entry of ``fields``, which maps column names to types.
+    sequence per entry of ``fields``, which maps column names to types. ``clear``
+    runs at the end of each task.
     """
     drop = "" if keep_text else text
 
@@ -94,7 +114,7 @@ def map_texts(
     schema = T.StructType([f for f in df.schema if f.name != drop])
     for name, kind in fields.items():
         schema = schema.add(name, T.StructType.fromDDL(f"x {kind}")[0].dataType)
-    return df.mapInArrow(run, schema)
+    return df.mapInArrow(releasing(run, clear), schema)
 
 
 def held_out(doc_id: str = "doc_id") -> F.Column:

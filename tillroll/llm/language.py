@@ -34,7 +34,7 @@ BATCH = 256
 RATE = 0.015
 # A longer run of letters, as in scripts without spaces, is read in pieces.
 WORD_BYTES = 24
-CACHED_WORDS = 400_000
+CACHED_WORDS = 150_000
 
 LETTERS = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
@@ -248,5 +248,6 @@ def languages(docs: DataFrame) -> DataFrame:
         names = [model.languages[i] if s > 0 else UNKNOWN for i, s in zip(best, score, strict=True)]
         return [names, np.minimum(score, 1.0)]
 
-    labelled = map_texts(docs.select("doc_id", "text"), {"lang_pred": "string", "score": "double"}, label)
+    fields = {"lang_pred": "string", "score": "double"}
+    labelled = map_texts(docs.select("doc_id", "text"), fields, label)
     return labelled.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")

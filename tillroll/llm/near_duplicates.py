@@ -33,7 +33,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import map_texts, stored
+from tillroll.llm.common import map_texts, releasing, stored
 from tillroll.llm.components import components
 
 SHINGLE_WORDS = 5
@@ -42,7 +42,7 @@ SPLITS = 2
 # Largest bucket that one task compares.
 BUCKET_SETS = 4000
 BUCKET_TOKENS = 2_000_000
-CACHED_WORDS = 500_000
+CACHED_WORDS = 150_000
 
 
 def _runs() -> int:
@@ -74,6 +74,11 @@ def word_hashes() -> WordHashes:
     return WordHashes()
 
 
+def forget_words() -> None:
+    """Empty the worker's table."""
+    word_hashes().clear()
+
+
 def shingles(text: str) -> np.ndarray:
     """The hashes of a text's shingles, in order and with repeats."""
     known = word_hashes()
@@ -233,7 +238,8 @@ def _links(docs: DataFrame, sets: DataFrame) -> DataFrame:
         return [[_text_key(s) for s in all_], [np.unique(s).tobytes() for s in all_]]
 
     # A repeated doc_id can bring other texts than the wanted one; their keys differ.
-    read = map_texts(texts, {"text_key": "bigint", "tokens": "binary"}, tokens).where("text_key = key")
+    fields = {"text_key": "bigint", "tokens": "binary"}
+    read = map_texts(texts, fields, tokens, clear=forget_words).where("text_key = key")
     placed = read.select(
         "key", "copies", "tokens", F.col("homes.bucket").alias("buckets"), F.explode("homes").alias("home")
     ).select("key", "copies", "tokens", "buckets", "home.bucket", "home.parts")
@@ -247,7 +253,7 @@ def _links(docs: DataFrame, sets: DataFrame) -> DataFrame:
         .drop("parts", "other")
     )
     dealt = tasks.repartition("bucket", "task").sortWithinPartitions("bucket", "task")
-    return dealt.mapInArrow(_compare_buckets, "key bigint, links bigint, root bigint")
+    return dealt.mapInArrow(releasing(_compare_buckets), "key bigint, links bigint, root bigint")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -257,7 +263,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     ``doc_id``. ``n_links`` counts the documents of similarity 0.8 or more, copies included.
     """
     fields = {"key": "bigint", "n": "bigint", "tokens": "array<bigint>"}
-    sketched = stored(map_texts(docs.select("doc_id", "text"), fields, _sketches), "sketches")
+    sketched = stored(map_texts(docs.select("doc_id", "text"), fields, _sketches, clear=forget_words), "sketches")
     worded = sketched.where("n > 0")
     sets = stored(
         worded.groupBy("key").agg(

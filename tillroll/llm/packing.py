@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import SLICE_ROWS, ranked, stored
+from tillroll.llm.common import SLICE_ROWS, ranked, releasing, stored
 from tillroll.llm.token_words import word_ids
 
 SEQUENCE_TOKENS = 4096
@@ -62,7 +62,7 @@ def cut_pieces(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
                     columns, ["doc_id", "piece", "start", "length", "ids_crc32"]
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(cut, PIECES)
+    return docs.select("doc_id", "text").mapInArrow(releasing(cut, lambda: word_ids(vocabulary).clear()), PIECES)
 
 
 def best_configuration(sizes: np.ndarray, worth: np.ndarray, room: int) -> tuple[float, np.ndarray]:

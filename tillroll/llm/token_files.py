@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import SLICE_ROWS, scratch_path
+from tillroll.llm.common import SLICE_ROWS, releasing, scratch_path
 from tillroll.llm.token_words import word_ids
 
 # Token ids that one row of the blocks table holds, unless a document alone has more.
@@ -79,10 +79,13 @@ def token_ranks(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
             [pa.array(seen, pa.int64()), pa.array(counts[seen], pa.int64())], ["token_id", "n"]
         )
 
+    def forget() -> None:
+        word_ids(vocabulary).clear()
+
     # The vocabulary bounds the rows of this table, and so the size of the window.
     return (
         docs.select("text")
-        .mapInArrow(count, "token_id bigint, n bigint")
+        .mapInArrow(releasing(count, forget), "token_id bigint, n bigint")
         .groupBy("token_id")
         .agg(F.sum("n").alias("n"))
         .select(
@@ -132,7 +135,8 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int) -> No
             yield row()
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id")
-    ordered.sortWithinPartitions("doc_id").mapInArrow(blocks, BLOCKS).write.parquet(f"{path}/blocks")
+    coded = releasing(blocks, lambda: word_ids(vocabulary).clear())
+    ordered.sortWithinPartitions("doc_id").mapInArrow(coded, BLOCKS).write.parquet(f"{path}/blocks")
 
 
 def _ids_by_rank(spark: SparkSession, path: str) -> np.ndarray:

@@ -7,12 +7,16 @@ the ids of those it has met.
 
 from __future__ import annotations
 
+import os
 from functools import lru_cache
 
+import numpy as np
 from tokenizers import Tokenizer
 
 # Words that a worker remembers before it starts afresh; this bounds its memory.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 150_000
+# Words that are encoded at a time; their encodings take far more room than their ids.
+BATCH_WORDS = 1000
 
 
 class WordIds(dict):
@@ -20,6 +24,8 @@ class WordIds(dict):
 
     def __init__(self, vocabulary: str):
         super().__init__()
+        # Spark already runs a task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(vocabulary)
         self.tokenizer.encode_special_tokens = True
 
@@ -31,10 +37,11 @@ class WordIds(dict):
             self.clear()
             new = set().union(*split)
         words = list(new)
-        for word, found in zip(
-            words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True
-        ):
-            self[word] = b"".join(i.to_bytes(4, "little") for i in found.ids)
+        for at in range(0, len(words), BATCH_WORDS):
+            part = words[at : at + BATCH_WORDS]
+            found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            for word, coded in zip(part, found, strict=True):
+                self[word] = np.array(coded.ids, "<u4").tobytes()
         return [b"".join(map(self.__getitem__, part)) for part in split]
 
 
