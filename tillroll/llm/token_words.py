@@ -8,13 +8,13 @@ the ids of those it has met.
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
 
-import numpy as np
 from tokenizers import Tokenizer
 
-# Words that a worker remembers before it starts afresh; this bounds its memory.
-CACHED_WORDS = 150_000
+# Words after which a worker forgets those it hasn't met lately; this bounds its memory.
+CACHED_WORDS = 250_000
 # Words that are encoded at a time; their encodings take far more room than their ids.
 BATCH_WORDS = 1000
 
@@ -24,6 +24,7 @@ class WordIds(dict):
 
     def __init__(self, vocabulary: str):
         super().__init__()
+        self.older: dict[str, bytes] = {}
         # Spark already runs a task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(vocabulary)
@@ -32,18 +33,30 @@ class WordIds(dict):
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as bytes."""
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        new = set().union(*split) - self.keys()
-        if len(self) + len(new) > CACHED_WORDS:
-            self.clear()
-            new = set().union(*split)
-        words = list(new)
-        for at in range(0, len(words), BATCH_WORDS):
-            part = words[at : at + BATCH_WORDS]
+        if len(self) > CACHED_WORDS:
+            self.older = dict(self)
+            dict.clear(self)
+        new = []
+        for word in set().union(*split):
+            if word not in self:
+                # A word that is met again stays when the others are forgotten.
+                known = self.older.get(word)
+                if known is None:
+                    new.append(word)
+                else:
+                    self[word] = known
+        for at in range(0, len(new), BATCH_WORDS):
+            part = new[at : at + BATCH_WORDS]
             found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
             for word, coded in zip(part, found, strict=True):
-                self[word] = np.array(coded.ids, "<u4").tobytes()
+                self[word] = array("I", coded.ids).tobytes()
         return [b"".join(map(self.__getitem__, part)) for part in split]
 
+    def clear(self) -> None:
+        """Forget all words."""
+        self.older = {}
+        super().clear()
+
 
 @lru_cache(maxsize=1)
 def word_ids(vocabulary: str) -> WordIds:
