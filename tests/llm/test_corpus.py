@@ -19,6 +19,7 @@ from tillroll.llm import (
     near_duplicates,
     packing,
     token_files,
+    token_words,
 )
 
 __all__ = ["none", "odd", "vocabulary"]
@@ -122,6 +123,16 @@ def test_token_files_round_trip(odd, none, vocabulary):
     assert token_files.token_places(none, vocabulary).count() == 0
 
 
+def test_word_ids_equal_those_of_whole_texts(vocabulary):
+    texts = ["", "a\x7fb c", "\x7f \x7f", "it's 'S 12a3 ..!?", "é e\u0301 \u0301", "<|endoftext|> a\0b", "\t\x85 "]
+    tokenizer = Tokenizer.from_file(vocabulary)
+    tokenizer.encode_special_tokens = True
+    want = [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    for part in (texts, texts[3:]):
+        got = token_words.WordIds(vocabulary).encode(part)
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == want[-len(part) :]
+
+
 def test_fingerprints(spark, odd, none):
     docs = spark.read.parquet(f"{data_dir('sf0.001')}/documents.parquet")
     found = {r["doc_id"]: r for r in fingerprints.edited_fingerprints(docs).collect()}

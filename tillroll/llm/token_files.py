@@ -1,7 +1,7 @@
 """Token files: frequency-ranked ids in a byte-aligned code with separate control bytes.
 
-A first pass counts every token id of the corpus. Ids are then replaced by their
-frequency rank, so that frequent tokens have small numbers. Numbers are stored in
+A first pass stores the token ids of every document, which are then counted. Ids are
+replaced by their frequency rank, so that frequent tokens have small numbers. Numbers are stored in
 one to four bytes each; two bits per number, four numbers to a control byte, say
 how many. Control bytes and data bytes lie apart, so a reader looks the lengths of
 four numbers up at once and gathers all data with numpy.
@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import SLICE_ROWS, releasing, scratch_path
+from tillroll.llm.common import map_texts, releasing, scratch_path, stored
 from tillroll.llm.token_words import word_ids
 
 # Token ids that one row of the blocks table holds, unless a document alone has more.
@@ -61,17 +61,29 @@ def decode(control: bytes, data: bytes, n: int) -> np.ndarray:
     return out.view("<u4").reshape(-1)
 
 
-def token_ranks(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
-    """``token_id`` and ``rank`` of every id in the documents, the most frequent first."""
+def coded_ids(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
+    """``doc_id``, ``length``, ``control`` and ``data``: each document's coded ids, the end id last."""
+    end = end_id.to_bytes(4, "little")
+
+    def code(texts: list[str]) -> tuple[list[int], list[bytes], list[bytes]]:
+        found = [np.frombuffer(ids + end, "<u4") for ids in word_ids(vocabulary).encode(texts)]
+        control, data = zip(*map(encode, found), strict=True)
+        return [len(ids) for ids in found], list(control), list(data)
+
+    fields = {"length": "bigint", "control": "binary", "data": "binary"}
+    return map_texts(
+        docs.select("doc_id", "text"), fields, code, clear=lambda: word_ids(vocabulary).clear()
+    )
+
+
+def token_ranks(coded: DataFrame) -> DataFrame:
+    """``token_id`` and ``rank`` of every id in the coded documents, the most frequent first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(0, np.int64)
         for batch in batches:
-            for at in range(0, batch.num_rows, SLICE_ROWS):
-                texts = [t or "" for t in batch["text"].slice(at, SLICE_ROWS).to_pylist()]
-                ids = np.frombuffer(b"".join(word_ids(vocabulary).encode(texts)), "<u4")
-                found = np.bincount(ids, minlength=max(len(counts), end_id + 1))
-                found[end_id] += len(texts)
+            for ids in _decoded(batch):
+                found = np.bincount(ids, minlength=len(counts))
                 found[: len(counts)] += counts
                 counts = found
         seen = np.flatnonzero(counts)
@@ -79,13 +91,10 @@ def token_ranks(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
             [pa.array(seen, pa.int64()), pa.array(counts[seen], pa.int64())], ["token_id", "n"]
         )
 
-    def forget() -> None:
-        word_ids(vocabulary).clear()
-
     # The vocabulary bounds the rows of this table, and so the size of the window.
     return (
-        docs.select("text")
-        .mapInArrow(releasing(count, forget), "token_id bigint, n bigint")
+        coded.select("length", "control", "data")
+        .mapInArrow(releasing(count), "token_id bigint, n bigint")
         .groupBy("token_id")
         .agg(F.sum("n").alias("n"))
         .select(
@@ -95,24 +104,30 @@ def token_ranks(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
     )
 
 
+def _decoded(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """The numbers of each row of coded documents."""
+    for n, control, data in zip(batch["length"], batch["control"], batch["data"], strict=True):
+        yield decode(control.as_py(), data.as_py(), n.as_py())
+
+
 def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int) -> None:
     """Write the tokens of all ``docs``, each document closed by ``end_id``, under ``path``."""
     spark = docs.sparkSession
-    token_ranks(docs, vocabulary, end_id).coalesce(1).write.parquet(f"{path}/ranks")
+    documents = stored(coded_ids(docs, vocabulary, end_id), "token-ids")
+    token_ranks(documents).coalesce(1).write.parquet(f"{path}/ranks")
     by_rank = _ids_by_rank(spark, path)
     rank = np.zeros(int(by_rank.max(initial=0)) + 1, np.uint32)
     rank[by_rank] = np.arange(len(by_rank))
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, block = TaskContext.get().partitionId(), 0
-        end = end_id.to_bytes(4, "little")
         doc_ids: list[int] = []
-        parts: list[bytes] = []
+        parts: list[np.ndarray] = []
         size = 0
 
         def row() -> pa.RecordBatch:
-            control, data = encode(rank[np.frombuffer(b"".join(parts), "<u4")])
-            values = [shard, block, doc_ids, [len(p) // 4 for p in parts], control, data]
+            control, data = encode(np.concatenate(parts))
+            values = [shard, block, doc_ids, [len(p) for p in parts], control, data]
             kinds = [pa.int32(), pa.int32(), *[pa.list_(pa.int64())] * 2, pa.binary(), pa.binary()]
             names = ["shard", "block", "doc_ids", "lengths", "control", "data"]
             return pa.RecordBatch.from_arrays(
@@ -120,23 +135,18 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int) -> No
             )
 
         for batch in batches:
-            for at in range(0, batch.num_rows, SLICE_ROWS):
-                part = batch.slice(at, SLICE_ROWS)
-                texts = [t or "" for t in part["text"].to_pylist()]
-                coded = word_ids(vocabulary).encode(texts)
-                for doc_id, ids in zip(part["doc_id"].to_pylist(), coded, strict=True):
-                    if parts and size + len(ids) // 4 >= BLOCK_TOKENS:
-                        yield row()
-                        doc_ids, parts, size, block = [], [], 0, block + 1
-                    doc_ids.append(doc_id)
-                    parts.append(ids + end)
-                    size += len(ids) // 4 + 1
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), _decoded(batch), strict=True):
+                if parts and size + len(ids) > BLOCK_TOKENS:
+                    yield row()
+                    doc_ids, parts, size, block = [], [], 0, block + 1
+                doc_ids.append(doc_id)
+                parts.append(rank[ids])
+                size += len(ids)
         if parts:
             yield row()
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id")
-    coded = releasing(blocks, lambda: word_ids(vocabulary).clear())
-    ordered.sortWithinPartitions("doc_id").mapInArrow(coded, BLOCKS).write.parquet(f"{path}/blocks")
+    ordered = documents.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered.mapInArrow(releasing(blocks), BLOCKS).write.parquet(f"{path}/blocks")
 
 
 def _ids_by_rank(spark: SparkSession, path: str) -> np.ndarray:

@@ -11,12 +11,16 @@ import os
 from array import array
 from functools import lru_cache
 
+import numpy as np
 from tokenizers import Tokenizer
 
 # Words after which a worker forgets those it hasn't met lately; this bounds its memory.
 CACHED_WORDS = 250_000
 # Words that are encoded at a time; their encodings take far more room than their ids.
 BATCH_WORDS = 1000
+# Stands between words that are encoded as one text. In a byte-level vocabulary this
+# control character has an id of its own, which no other character gives.
+SEPARATOR = "\x7f"
 
 
 class WordIds(dict):
@@ -29,6 +33,7 @@ class WordIds(dict):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(vocabulary)
         self.tokenizer.encode_special_tokens = True
+        (self.separator,) = self.tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as bytes."""
@@ -46,12 +51,27 @@ class WordIds(dict):
                 else:
                     self[word] = known
         for at in range(0, len(new), BATCH_WORDS):
-            part = new[at : at + BATCH_WORDS]
-            found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            for word, coded in zip(part, found, strict=True):
-                self[word] = array("I", coded.ids).tobytes()
+            self._learn(new[at : at + BATCH_WORDS])
         return [b"".join(map(self.__getitem__, part)) for part in split]
 
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words: as one text, which is faster, unless one holds the separator."""
+        text = f" {SEPARATOR} ".join(words)
+        if text.count(SEPARATOR) >= len(words):
+            for word, coded in zip(words, self._ids(words), strict=True):
+                self[word] = coded.tobytes()
+            return
+        (ids,) = self._ids([text])
+        ends = [*np.flatnonzero(np.frombuffer(ids, "<u4") == self.separator).tolist(), len(ids)]
+        coded, start = ids.tobytes(), 0
+        for word, end in zip(words, ends, strict=True):
+            self[word] = coded[4 * start : 4 * end]
+            start = end + 1
+
+    def _ids(self, texts: list[str]) -> list[array]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [array("I", coded.ids) for coded in found]
+
     def clear(self) -> None:
         """Forget all words."""
         self.older = {}
