@@ -125,6 +125,8 @@ def test_token_files_round_trip(odd, none, vocabulary):
 
 def test_word_ids_equal_those_of_whole_texts(vocabulary):
     texts = ["", "a\x7fb c", "\x7f \x7f", "it's 'S 12a3 ..!?", "é e\u0301 \u0301", "<|endoftext|> a\0b", "\t\x85 "]
+    # Every Latin letter, next to others and to closing marks.
+    texts += [f"{c} a{c}B. {c}, {c}.. İ{c}! '{c}" for c in map(chr, range(0x21, 0x250))]
     tokenizer = Tokenizer.from_file(vocabulary)
     tokenizer.encode_special_tokens = True
     want = [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
