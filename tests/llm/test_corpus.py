@@ -108,6 +108,21 @@ def test_packed_sequences_have_no_overlaps(odd, none, vocabulary):
     assert packing.pack(none, vocabulary).count() == 0
 
 
+def test_packed_sequences_hold_the_tokens_of_every_text(odd, vocabulary):
+    tokenizer, want = Tokenizer.from_file(vocabulary), Counter()
+    for r in odd.collect():
+        ids = np.array([*tokenizer.encode(r["text"] or "", add_special_tokens=False).ids, 1], "<u4")
+        for at in range(0, len(ids), packing.SEQUENCE_TOKENS):
+            want[r["doc_id"], at, ids[at : at + packing.SEQUENCE_TOKENS].tobytes()] += 1
+    rows = packing.pack(odd, vocabulary).collect()
+    assert Counter((r["doc_id"], r["start"], r["ids"]) for r in rows) == want
+    # Read in order, the pieces make up one whole sequence after the other.
+    starts = [i for i, r in enumerate(rows) if r["offset"] == 0]
+    assert len(starts) == len({r["sequence_id"] for r in rows})
+    for before, r in zip(rows, rows[1:], strict=False):
+        assert r["offset"] in (0, before["offset"] + len(before["ids"]) // 4)
+
+
 def test_token_files_round_trip(odd, none, vocabulary):
     numbers = np.array([0, 1, 255, 256, 65535, 65536, 2**24 - 1, 2**24, 2**32 - 1], np.uint32)
     for n in range(len(numbers) + 1):
@@ -170,4 +185,4 @@ def test_pipeline_runs_over_odd_rows(spark, odd, tmp_path):
     labels = spark.createDataFrame([(6, 1, 0), (3, 0, 0)], "doc_id bigint, quality int, toxic int")
     labels.write.parquet(f"{tmp_path}/labels.parquet")
     packed = pipeline.run(spark, str(tmp_path))
-    assert {"doc_id", "piece", "sequence_id", "offset"} <= set(packed.columns)
+    assert {"doc_id", "piece", "sequence_id", "offset", "ids"} <= set(packed.columns)

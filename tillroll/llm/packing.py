@@ -10,7 +10,8 @@ from a histogram with at most ``SEQUENCE_TOKENS`` entries, whatever the corpus s
 3. The actual pieces take the places of the rounded ones.
 4. What remains, above all the small pieces, goes best-fit into the gaps.
 
-Spark then numbers the pieces of each length and looks every piece's place up.
+Spark then numbers the pieces of each length, looks every piece's place up, and brings
+the token ids of each sequence together in their order.
 
 A document is its token ids and an end id. Only documents longer than a sequence are
 cut. NULL texts are empty and have just the end id. Repeated documents are packed as
@@ -19,7 +20,6 @@ often as they occur; no documents give no pieces.
 
 from __future__ import annotations
 
-import zlib
 from collections import deque
 from collections.abc import Iterator
 
@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import SLICE_ROWS, ranked, releasing, stored
+from tillroll.llm.common import SLICE_ROWS, arrow_columns, ranked, releasing, stored
 from tillroll.llm.token_words import word_ids
 
 SEQUENCE_TOKENS = 4096
@@ -36,11 +36,25 @@ SEQUENCE_TOKENS = 4096
 LARGE_SHARE = 1 / 8
 GROUPS = 24
 
-PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
+PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+
+
+def planes(ids: bytes) -> bytes:
+    """The first bytes of all ids, then the second ones, and so on.
+
+    The high bytes are mostly zero. In a row they take next to no room once compressed,
+    which halves what the pieces need on disk.
+    """
+    return np.frombuffer(ids, np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def from_planes(coded: bytes) -> bytes:
+    """The ids that :func:`planes` has taken apart."""
+    return np.frombuffer(coded, np.uint8).reshape(4, -1).T.tobytes()
 
 
 def cut_pieces(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
-    """Each document's pieces: where they start, how long they are, and their checksum."""
+    """Each document's pieces: where they start, how long they are, and the planes of their ids."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end, step = end_id.to_bytes(4, "little"), 4 * SEQUENCE_TOKENS
@@ -49,18 +63,16 @@ def cut_pieces(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
                 part = batch.slice(at, SLICE_ROWS)
                 texts = [t or "" for t in part["text"].to_pylist()]
                 rows = [
-                    (doc_id, i // step, i // 4, min(step, len(ids) - i) // 4, zlib.crc32(ids[i : i + step]))
+                    (doc_id, i // step, i // 4, min(step, len(ids) - i) // 4, planes(ids[i : i + step]))
                     for doc_id, coded in zip(
                         part["doc_id"].to_pylist(), word_ids(vocabulary).encode(texts), strict=True
                     )
                     for ids in [coded + end]
                     for i in range(0, len(ids), step)
                 ]
-                kinds = [pa.int64(), pa.int32(), *[pa.int64()] * 3]
+                kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
                 columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    columns, ["doc_id", "piece", "start", "length", "ids_crc32"]
-                )
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(releasing(cut, lambda: word_ids(vocabulary).clear()), PIECES)
 
@@ -218,8 +230,13 @@ def places(plan: Plan) -> tuple[np.ndarray, np.ndarray]:
 
 
 def pack(docs: DataFrame, vocabulary: str, end_id: int = 1) -> DataFrame:
-    """Every piece of every document with its sequence and its offset there."""
-    pieces = stored(cut_pieces(docs, vocabulary, end_id), "pieces")
+    """The training sequences: every piece's token ids with its sequence and its offset there.
+
+    ``ids`` holds little-endian unsigned 32-bit integers. The pieces of a sequence are in
+    one partition, in a row and in order, so their ids joined are the sequence.
+    """
+    cut = cut_pieces(docs, vocabulary, end_id).withColumn("row", F.monotonically_increasing_id())
+    pieces = stored(cut, "pieces")
     histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     keys, rows = places(make_plan(histogram))
 
@@ -229,15 +246,21 @@ def pack(docs: DataFrame, vocabulary: str, end_id: int = 1) -> DataFrame:
             at = np.searchsorted(keys, (length << 40) + number, "right") - 1
             sequence, each, offset = rows[at].T
             into = number - (keys[at] & ((1 << 40) - 1))
-            names = ["doc_id", "piece", "start", "length", "ids_crc32"]
             yield pa.RecordBatch.from_arrays(
-                [
-                    *[batch[n] for n in names],
-                    pa.array(sequence + into // each),
-                    pa.array(offset + into % each * length),
-                ],
-                [*names, "sequence_id", "offset"],
+                [batch["row"], pa.array(sequence + into // each), pa.array(offset + into % each * length)],
+                ["row", "sequence_id", "offset"],
             )
 
-    numbered = ranked(pieces, ["length"], ["doc_id", "piece"], "number")
-    return numbered.mapInArrow(place, PIECES + ", sequence_id bigint, offset bigint")
+    def restore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(at, SLICE_ROWS)
+                yield arrow_columns(part, {"ids": "binary"}, [[from_planes(c.as_py()) for c in part["ids"]]], "ids")
+
+    # The ids are left out here, so that only the join and the last step move them.
+    numbered = ranked(pieces.select("row", "length"), ["length"], ["row"], "number")
+    placed = numbered.mapInArrow(place, "row bigint, sequence_id bigint, offset bigint")
+    filled = pieces.join(placed, "row").drop("row")
+    ordered = filled.repartition("sequence_id").sortWithinPartitions("sequence_id", "offset")
+    names = ["doc_id", "piece", "start", "length", "sequence_id", "offset", "ids"]
+    return ordered.select(names).mapInArrow(releasing(restore), ordered.select(names).schema)

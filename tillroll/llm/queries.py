@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.llm import (
     fingerprints,
@@ -54,8 +55,11 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's pieces and their places in training sequences."""
-    return packing.pack(read_table(spark, folder, "documents"), vocabulary_path())
+    """Every document's pieces, the checksums of their ids, and their places in training sequences."""
+    packed = packing.pack(read_table(spark, folder, "documents"), vocabulary_path())
+    return packed.select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
+    )
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
