@@ -59,6 +59,15 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch, bucket):
     assert got == plain_classes(rows)
 
 
+def test_links_of_two_sets_in_a_large_bucket_count_once(spark, monkeypatch):
+    # Each pair's bucket has two parts, and often both sets are in the same one.
+    monkeypatch.setattr(near_duplicates, "BUCKET_TOKENS", 60)
+    texts = [" ".join(f"w{pair}x{i}" for i in range(60)) for pair in range(12)]
+    rows = list(enumerate([*texts, *[t + " end" for t in texts]]))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert [r["n_links"] for r in near_duplicates.near_duplicates(docs).collect()] == [1] * 24
+
+
 def test_near_duplicates_of_odd_rows(odd, none):
     assert near_duplicates.near_duplicates(odd).count() == odd.count()
     kept = near_duplicates.keep_one(odd)

@@ -189,9 +189,10 @@ def _compare(rows: list[dict], bucket: int) -> list[tuple[int, int, int]]:
     while before is None or (root != before).any():
         before = root
         root = np.minimum(root, np.where(near, root, np.iinfo(np.int64).max).min(1))
-    # Pairs within one part of a large bucket belong to the task that has only this part.
-    part = np.array([r["part"] for r in rows])
-    if len(np.unique(part)) > 1:
+    # Pairs within one part of a large bucket belong to the task for only this part. A task
+    # for two parts leaves them out, also when one of its parts is empty.
+    if rows[0]["two_parts"]:
+        part = np.array([r["part"] for r in rows])
         near &= part[:, None] != part
     earlier = sorted({b for r in rows for b in r["buckets"] if b < bucket})
     if earlier:
@@ -250,6 +251,7 @@ def _links(docs: DataFrame, sets: DataFrame) -> DataFrame:
         placed.withColumn("part", part)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .withColumn("task", low * F.col("parts") + high)
+        .withColumn("two_parts", low != high)
         .drop("parts", "other")
     )
     dealt = tasks.repartition("bucket", "task").sortWithinPartitions("bucket", "task")
