@@ -9,7 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from corpus_fixture import data_dir, none, odd, vocabulary
+from corpus_fixture import data_dir, none, odd, prose, vocabulary
 from tokenizers import Tokenizer
 
 from tillroll.llm import (
@@ -77,6 +77,14 @@ def test_near_duplicates_of_odd_rows(odd, none):
     assert near_duplicates.near_duplicates(none).count() == 0
 
 
+def test_different_texts_without_own_ids_are_all_kept(spark):
+    a, b, c, d, e, f = (prose(seed, 60) for seed in range(50, 56))
+    rows = [(None, a), (None, b), (None, b + " end"), (None, c), (1, d), (1, e), (1, e), (None, f), (2, f)]
+    docs = spark.createDataFrame([*rows, (None, ""), (None, "")], "doc_id bigint, text string")
+    kept = Counter((r["doc_id"], r["text"].removesuffix(" end")) for r in near_duplicates.keep_one(docs).collect())
+    assert kept == Counter([(None, a), (None, b), (None, c), (1, d), (1, e), (2, f), (None, ""), (None, "")])
+
+
 def test_main_text(spark):
     comments = "<p>Great post, thank you!</p>" * 40
     page = (

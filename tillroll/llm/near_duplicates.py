@@ -30,7 +30,7 @@ from functools import lru_cache, reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.common import map_texts, releasing, stored
@@ -227,18 +227,26 @@ def _compare_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield result(rows)
 
 
+def _is_first() -> Column:
+    """Whether a document has the id and the text of ``first``.
+
+    The text counts, too, as many documents may have no id or the same one.
+    """
+    return F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.xxhash64("text") == F.col("first.text_hash"))
+
+
 def _links(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """``key``, ``links`` and ``root`` from each bucket in which a set has similar ones."""
     memberships = stored(_memberships(sets), "memberships")
     homes = memberships.groupBy("key").agg(F.collect_list(F.struct("bucket", "parts")).alias("homes"))
-    wanted = homes.join(sets.select("key", "copies", "first_id"), "key")
-    texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("first_id")))
+    wanted = homes.join(sets.select("key", "copies", "first"), "key")
+    texts = docs.select("doc_id", "text").join(wanted, _is_first())
 
     def tokens(found: list[str]) -> list[list]:
         all_ = [shingles(t) for t in found]
         return [[_text_key(s) for s in all_], [np.unique(s).tobytes() for s in all_]]
 
-    # A repeated doc_id can bring other texts than the wanted one; their keys differ.
+    # Texts whose hashes are equal by chance have other keys.
     fields = {"text_key": "bigint", "tokens": "binary"}
     read = map_texts(texts, fields, tokens, clear=forget_words).where("text_key = key")
     placed = read.select(
@@ -258,19 +266,18 @@ def _links(docs: DataFrame, sets: DataFrame) -> DataFrame:
     return dealt.mapInArrow(releasing(_compare_buckets), "key bigint, links bigint, root bigint")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """``doc_id``, its ``class_id`` and ``n_links``, one row per document.
+def _classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each document's ``key`` and number of shingles; each key's links and ``root``.
 
-    A class holds all documents that chains of links connect; its id is their least
-    ``doc_id``. ``n_links`` counts the documents of similarity 0.8 or more, copies included.
+    Keys of one class have the same root. ``first`` is a key's document of the least id.
     """
     fields = {"key": "bigint", "n": "bigint", "tokens": "array<bigint>"}
-    sketched = stored(map_texts(docs.select("doc_id", "text"), fields, _sketches, clear=forget_words), "sketches")
-    worded = sketched.where("n > 0")
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    sketched = stored(map_texts(texts, fields, _sketches, clear=forget_words), "sketches")
     sets = stored(
-        worded.groupBy("key").agg(
+        sketched.where("n > 0").groupBy("key").agg(
             F.count(F.lit(1)).alias("copies"),
-            F.min("doc_id").alias("first_id"),
+            F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("first"),
             F.max("n").alias("n"),
             F.max("tokens").alias("tokens"),
         ),
@@ -280,12 +287,23 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     roots = components(found.select(F.col("key").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("key").agg(F.sum("links").alias("links"))
     rooted = (
-        sets.select("key", "copies", "first_id")
+        sets.select("key", "copies", "first")
         .join(links, "key", "left")
         .join(roots.withColumnRenamed("node", "key"), "key", "left")
         .withColumn("root", F.coalesce("root", "key"))
     )
-    classes = rooted.groupBy("root").agg(F.min("first_id").alias("class_id"))
+    return sketched, rooted
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """``doc_id``, its ``class_id`` and ``n_links``, one row per document.
+
+    A class holds all documents that chains of links connect; its id is their least
+    ``doc_id``. ``n_links`` counts the documents of similarity 0.8 or more, copies included.
+    """
+    sketched, rooted = _classes(docs)
+    worded = sketched.where("n > 0")
+    classes = rooted.groupBy("root").agg(F.min("first.doc_id").alias("class_id"))
     by_key = rooted.join(classes, "root").select(
         "key", "class_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
     )
@@ -294,12 +312,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def keep_one(docs: DataFrame) -> DataFrame:
-    """The document with the least ``doc_id`` of every class, with all its columns."""
-    kept = near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(
-        F.col("doc_id").alias("kept_id")
-    ).distinct()
-    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("own_id"))
-    joined = rows.join(kept, F.col("own_id").eqNullSafe(F.col("kept_id")))
-    # Rows that share a doc_id are one document.
-    same = Window.partitionBy("own_id").orderBy("own_id")
-    return joined.withColumn("at", F.row_number().over(same)).where("at = 1").select("doc.*")
+    """One document of every class, with all its columns, and all documents without words.
+
+    A class keeps its document of the least ``doc_id``, or one without an id if none has any.
+    """
+    _, rooted = _classes(docs)
+    firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
+    rows = docs.select("doc_id", "text", F.struct("*").alias("doc"))
+    # Several rows can have the same id and text.
+    kept = rows.join(firsts, _is_first()).groupBy("root").agg(F.first("doc").alias("doc"))
+    worded = F.coalesce(F.col("text").rlike(WORD.pattern), F.lit(False))
+    return kept.select("doc.*").union(docs.where(~worded))
