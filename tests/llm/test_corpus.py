@@ -99,6 +99,15 @@ def test_main_text(spark):
     assert [r["text"] for r in got.collect()] == [want, "", "", "plain words", "deep"]
 
 
+def test_main_text_is_chosen_by_density_inside_and_beside_articles():
+    story = [f"<p>{prose(seed, 40)}</p>" for seed in range(8)]
+    links = "<div>" + "<a href=x>More news</a> <i>now</i> " * 9 + "</div>"
+    first, second = "".join(story[:5]), "".join(story[5:])
+    page = f"<body><main><h1>Title</h1><article>{first}</article>{links}<article>{second}<p>End.</p></article></main>"
+    want = ["Title", *[prose(seed, 40) for seed in range(8)], "End."]
+    assert main_text.main_text(page).split("\n") == want
+
+
 def test_packing_plans_place_every_piece():
     rng = random.Random(1)
     for _ in range(60):

@@ -5,8 +5,9 @@ page, sidebars, notices, adverts, forms, scripts, styles and reader comments, kn
 their tag, role or by a word of their class or id. Every other node has a density: its
 characters per tag, lowered by the share of links. The node whose children's densities
 have the largest sum is the heart of the article. The lowest density on the path from
-there to the body is the threshold that a neighbour of the path must reach to belong to
-it; an enclosing ``article`` or ``main`` element is taken whole instead.
+there to the body is the threshold for the neighbours of the path: those belong to the
+article that have at least half of their text in parts that reach it. So do a title
+(``h1``) beside the path and, inside an ``article`` or ``main`` element, short paragraphs.
 
 The text has one line per block: character references decoded, white space inside a
 block turned into one space. NULL, empty and textless pages give an empty text.
@@ -103,8 +104,8 @@ class Page(HTMLParser):
                 return
 
 
-def _densities(page: Page, dropped: list[bool]) -> list[float]:
-    """Link-adjusted characters per tag of every node."""
+def _densities(page: Page, dropped: list[bool]) -> tuple[list[float], list[int], list[int]]:
+    """Link-adjusted characters per tag of every node, its characters, and those in links."""
     n = len(page.tags)
     chars, link_chars, tags, link_tags = [0] * n, [0] * n, [1] * n, [0] * n
     in_link = [False] * n
@@ -130,7 +131,7 @@ def _densities(page: Page, dropped: list[bool]) -> list[float]:
         base = math.log(c / max(c - lc, 1) * lc + linked * c + math.e)
         ratio = c / max(lc, 1) * t / max(lt, 1)
         found.append(c / t * math.log(max(ratio, 1.0)) / max(math.log(base), 1.0) if base > 1 else c / t)
-    return found
+    return found, chars, link_chars
 
 
 def main_text(html: str) -> str:
@@ -150,27 +151,30 @@ def main_text(html: str) -> str:
             holds[node] and tag != "header" or tag == "body"
         )
         dropped[node] = dropped[up] or whole
-    density = _densities(page, dropped)
+    density, chars, link_chars = _densities(page, dropped)
     sums = [0.0] * n
     for node in range(1, n):
         sums[parents[node]] += density[node]
+    if not any(density):
+        return ""
     best = max(range(n), key=lambda node: (sums[node], -node))
     path = [best]
     while parents[path[-1]] >= 0 and tags[path[-1]] != "body":
         path.append(parents[path[-1]])
-    articles = [node for node in path if tags[node] in ARTICLE]
-    taken = [False] * n
-    if articles:
-        taken[articles[-1]] = True
-    else:
-        taken[best] = True
-        below = [density[node] for node in path if tags[node] not in ("body", "html")]
-        threshold, steps = min(below, default=0.0), set(path[1:])
-        for node in range(1, n):
-            if parents[node] in steps and density[node] >= threshold > 0 and node not in path:
-                taken[node] = True
-        if not any(density):
-            return ""
+    threshold, steps = min((density[node] for node in path if node), default=0.0), set(path[1:])
+    # The characters of each node that lie in parts of at least this density.
+    dense = [0] * n
+    for node in range(n - 1, 0, -1):
+        if density[node] >= threshold:
+            dense[node] = chars[node]
+        if not dropped[node]:
+            dense[parents[node]] += dense[node]
+    taken = [node == best for node in range(n)]
+    for node in range(1, n):
+        if parents[node] in steps and node not in path and chars[node]:
+            title = holds[node] and tags[node] in ("h1", "header")
+            short = inside[node] and tags[node] == "p" and 2 * link_chars[node] <= chars[node]
+            taken[node] = title or short or 2 * dense[node] >= chars[node]
     for node in range(1, n):
         taken[node] |= taken[parents[node]]
     blocks, words = [], []
