@@ -108,6 +108,16 @@ def test_main_text_is_chosen_by_density_inside_and_beside_articles():
     assert main_text.main_text(page).split("\n") == want
 
 
+def test_main_text_inside_forms_and_page_builder_widgets():
+    story = [prose(seed, 40) for seed in range(6)]
+    plain = "".join(f"<p>{t}</p>" for t in story)
+    widgets = "".join(f"<div class='elementor-widget text'><p>{t}</p></div>" for t in story)
+    form = "<form action=x><input type=hidden><div class=menu>Home</div>{}<button>Send</button></form>"
+    for body in (plain, f"<article>{plain}</article>", widgets, f"<article>{widgets}</article>"):
+        for page in (f"<body>{body}", f"<body>{form.format(body)}"):
+            assert main_text.main_text(page).split("\n") == story
+
+
 def test_packing_plans_place_every_piece():
     rng = random.Random(1)
     for _ in range(60):

@@ -2,7 +2,8 @@
 
 Elements that never belong to an article go first: menus, headers and footers of the
 page, sidebars, notices, adverts, forms, scripts, styles and reader comments, known by
-their tag, role or by a word of their class or id. Every other node has a density: its
+their tag, role or by a word of their class or id. Such a word, or a form, says nothing on
+a page that has most of its text inside, as when one form spans the page. Every other node has a density: its
 characters per tag, lowered by the share of links. The node whose children's densities
 have the largest sum is the heart of the article. The lowest density on the path from
 there to the body is the threshold for the neighbours of the path: those belong to the
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 from pyspark.sql import DataFrame
@@ -33,17 +35,22 @@ BLOCKS = set(
 )
 # Elements whose text is never part of an article.
 DROPPED = set(
-    "head script style noscript template nav aside footer form button select textarea input iframe "
+    "head script style noscript template nav aside footer button select textarea input iframe "
     "object svg canvas audio video dialog menu math".split()
 )
-# Words of a class, id or role that mark such elements.
+# Words of a class, id or role that mark such elements. The tag ``form`` counts as one.
 DROPPED_NAMES = set(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner menu "
     "nav navbar navigation breadcrumb breadcrumbs masthead footer sidebar aside complementary widget "
     "related recommended recommendations share sharing social comment comments commentlist reply "
     "replies respond disqus cookie cookies consent gdpr notice notices alert popup modal overlay "
     "newsletter subscribe subscription signup login search pagination pager copyright disclaimer "
-    "contentinfo toolbar skip".split()
+    "contentinfo toolbar skip form".split()
+)
+# Words that mark such elements however much text they hold: long threads, adverts and consent notices.
+NEVER_ARTICLE = set(
+    "ad ads advert adverts advertisement advertising sponsor sponsored comment comments commentlist reply "
+    "replies respond disqus cookie cookies consent gdpr".split()
 )
 ARTICLE = {"article", "main"}
 # A start tag that ends an open element of the same group, if that lies in the same scope.
@@ -58,7 +65,9 @@ class Page(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.tags, self.parents, self.named = ["html"], [-1], [False]
+        self.tags, self.parents = ["html"], [-1]
+        # The words of DROPPED_NAMES that each node has.
+        self.named: list[set[str]] = [set()]
         self.open = [0]
         # (node, text); an empty text is the edge of a block.
         self.pieces: list[tuple[int, str]] = []
@@ -75,7 +84,8 @@ class Page(HTMLParser):
         names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         self.tags.append(tag)
         self.parents.append(self.open[-1])
-        self.named.append(bool(names) and not DROPPED_NAMES.isdisjoint(w.lower() for w in NAME.findall(names)))
+        named = DROPPED_NAMES.intersection(w.lower() for w in NAME.findall(names)) if names else set()
+        self.named.append(named | {"form"} if tag == "form" else named)
         node = len(self.tags) - 1
         if tag in BLOCKS:
             self.pieces.append((node, ""))
@@ -104,6 +114,29 @@ class Page(HTMLParser):
                 return
 
 
+def _meaningless(page: Page, dropped: list[bool]) -> set[str]:
+    """The words whose elements hold at least half of the page's text outside links.
+
+    ``dropped`` says which elements go whatever their words are.
+    """
+    if not any(page.named):
+        return set()
+    around: list[set[str] | None] = [set()]
+    for node in range(1, len(page.tags)):
+        above, own = around[page.parents[node]], page.named[node]
+        if above is None or page.tags[node] == "a" or dropped[node] or own & NEVER_ARTICLE:
+            around.append(None)
+        else:
+            around.append(above | own if own else above)
+    held, total = Counter(), 0
+    for node, text in page.pieces:
+        if around[node] is not None and (size := len(text.strip())):
+            total += size
+            for word in around[node]:
+                held[word] += size
+    return {word for word, size in held.items() if 2 * size >= total}
+
+
 def _densities(page: Page, dropped: list[bool]) -> tuple[list[float], list[int], list[int]]:
     """Link-adjusted characters per tag of every node, its characters, and those in links."""
     n = len(page.tags)
@@ -145,12 +178,13 @@ def main_text(html: str) -> str:
         holds[parents[node]] |= holds[node]
     dropped, inside = [False] * n, [False] * n
     for node in range(1, n):
-        up, tag = parents[node], tags[node]
-        inside[node] = inside[up] or tag in ARTICLE
-        whole = tag in DROPPED or (page.named[node] or (tag == "header" and not inside[node])) and not (
-            holds[node] and tag != "header" or tag == "body"
-        )
-        dropped[node] = dropped[up] or whole
+        inside[node] = inside[parents[node]] or tags[node] in ARTICLE
+        dropped[node] = tags[node] in DROPPED or (tags[node] == "header" and not inside[node])
+        if tags[node] == "body" or (holds[node] and tags[node] != "header"):
+            page.named[node] = set()
+    meaningless = _meaningless(page, dropped)
+    for node in range(1, n):
+        dropped[node] |= dropped[parents[node]] or not page.named[node] <= meaningless
     density, chars, link_chars = _densities(page, dropped)
     sums = [0.0] * n
     for node in range(1, n):
