@@ -97,6 +97,16 @@ def test_languages_of_held_out_documents(spark, odd, none):
     assert language.languages(none).count() == 0
 
 
+def test_languages_with_only_long_documents_are_learnt(spark):
+    long = "anfang " * 9000 + "ende " * 9000
+    rows = [(i, *row) for i in range(8) for row in [(long, "aa"), ("short words", "bb")]]
+    words = language.training_words(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    assert set(words) == {"aa", "bb"}
+    # The sample is bounded and comes from the whole text.
+    assert words["aa"].total() == language.TRAINING_WORDS * words["bb"]["short"]
+    assert min(words["aa"]["anfang"], words["aa"]["ende"]) > 0.4 * words["aa"].total()
+
+
 def test_licence_phrases_match_a_plain_search(odd, none):
     rng = random.Random(2)
     some = ["mit license", "General Public License", "apache", "license", "public", "gnu", "x", "é"]

@@ -7,8 +7,9 @@ uses the whole text. A word's labels depend on the word alone: a worker runs the
 network once per distinct word and adds the results up.
 
 The network is trained in numpy by backpropagation through time, on the words of at
-most ``TRAINING_DOCS`` documents per language of up to ``TRAINING_CHARS`` characters,
-chosen by a hash of their ids outside the held-out quarter.
+most ``TRAINING_DOCS`` documents per language, chosen by a hash of their ids outside
+the held-out quarter. Of a long document it takes ``TRAINING_WORDS`` words from all over
+the text.
 
 Texts that are NULL or without letters are ``und`` with score 0. So is every text if no
 document has a language. Rows with a NULL language are labelled, but not learnt from.
@@ -16,6 +17,7 @@ document has a language. Rows with a NULL language are labelled, but not learnt
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 from dataclasses import dataclass, field
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.common import held_out, map_texts
 
 TRAINING_DOCS = 150
-TRAINING_CHARS = 20_000
+TRAINING_WORDS = 10_000
 STATES = 16
 STEPS = 400
 BATCH = 256
@@ -216,11 +218,18 @@ def train(words: dict[str, Counter], seed: int = 7) -> LanguageModel:
     return model
 
 
+def sampled_words(text: str) -> str:
+    """A text's lower-case words, or as many of a long one as training takes."""
+    found = LETTERS.findall(text)
+    if len(found) > TRAINING_WORDS:
+        found = random.Random(len(text)).sample(found, TRAINING_WORDS)
+    # Training reads no more than the start of a long run of letters.
+    return " ".join(w.lower()[:WORD_BYTES] for w in found)
+
+
 def training_words(docs: DataFrame) -> dict[str, Counter]:
     """The lower-case words of a bounded sample of each language's documents."""
-    usable = docs.where(~held_out()).where(
-        F.col("lang").isNotNull() & (F.length("text") <= TRAINING_CHARS)
-    )
+    usable = docs.where(~held_out()).where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     # The hash leaves a few times TRAINING_DOCS per language before they are ranked.
     counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
     share = F.lit(0.0)
@@ -228,13 +237,15 @@ def training_words(docs: DataFrame) -> dict[str, Counter]:
         share = F.when(F.col("lang") == lang, min(1.0, 4 * TRAINING_DOCS / count)).otherwise(share)
     order = F.xxhash64("doc_id", F.lit("language sample"))
     sample = usable.where(F.pmod(order, F.lit(1_000_000)) < share * 1_000_000)
+    # Long texts are cut down to their sampled words before they are ranked or leave their task.
+    texts = sample.select("doc_id", "lang", "text")
+    sample = map_texts(texts, {"words": "string"}, lambda found: [[sampled_words(t) for t in found]])
     by_hash = Window.partitionBy("lang").orderBy(order, "doc_id")
     chosen = sample.withColumn("at", F.row_number().over(by_hash)).where(F.col("at") <= TRAINING_DOCS)
     words: dict[str, Counter] = {}
-    for lang, text in chosen.select("lang", "text").toLocalIterator():
-        found = [w.lower() for w in LETTERS.findall(text)]
+    for lang, found in chosen.select("lang", "words").toLocalIterator():
         if found:
-            words.setdefault(lang, Counter()).update(found)
+            words.setdefault(lang, Counter()).update(found.split(" "))
     return words
 
 
