@@ -1,7 +1,7 @@
 """The corpus jobs over a folder of tables.
 
-Each function takes a session and a folder that holds the tables ``documents``, ``pages``
-and ``labels`` as Parquet, and returns one row per document, page or piece. Jobs that need
+Each function takes a session and a folder that holds the tables ``documents``, ``pages``,
+``labels`` and ``conversations`` as Parquet. Most return one row per document, page or piece. Jobs that need
 token ids read a tokenizer file from the folder in environment variable ``TOKENIZER_DIR``.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import (
+    conversation_trie,
     fingerprints,
     language,
     licences,
@@ -22,6 +23,8 @@ from tillroll.llm import (
     packing,
     quality_classifier,
     quality_rules,
+    source_divergence,
+    text_likelihood,
     token_files,
 )
 from tillroll.llm.common import read_table
@@ -86,3 +89,18 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Text counts of every document and whether the quality rules keep it."""
     return quality_rules.quality_verdicts(read_table(spark, folder, "documents"))
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """The trie of conversation openings: who shares each one, and what sharing it saves."""
+    return conversation_trie.trie_nodes(read_table(spark, folder, "conversations"))
+
+
+def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's wording is from the others of its language, and its own terms."""
+    return source_divergence.divergence(read_table(spark, folder, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """The log probability of every document, by word frequencies and by a language model."""
+    return text_likelihood.text_scores(read_table(spark, folder, "documents"))
