@@ -68,6 +68,24 @@ def test_links_of_two_sets_in_a_large_bucket_count_once(spark, monkeypatch):
     assert [r["n_links"] for r in near_duplicates.near_duplicates(docs).collect()] == [1] * 24
 
 
+def test_links_in_buckets_above_the_limit_are_all_found(spark, monkeypatch):
+    # Two near copies often meet in the buckets of all runs, and none of them is small enough.
+    monkeypatch.setattr(near_duplicates, "BUCKET_TOKENS", 60)
+    monkeypatch.setattr(near_duplicates, "SPLITS", 3)
+    texts = [" ".join(f"w{pair}x{i}" for i in range(90)) for pair in range(300)]
+    rows = list(enumerate([*texts, *[t + " end" for t in texts]]))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert Counter(r["n_links"] for r in near_duplicates.near_duplicates(docs).collect()) == {1: 600}
+
+
+def test_copies_without_ids_are_compared_once(spark):
+    rows = [(None, prose(1, 90))] * 300 + [(None, prose(1, 90) + " end"), (7, prose(2, 90))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = Counter((r["doc_id"], r["n_links"]) for r in near_duplicates.near_duplicates(docs).collect())
+    assert found == {(None, 300): 301, (7, 0): 1}
+    assert near_duplicates.keep_one(docs).count() == 2
+
+
 def test_near_duplicates_of_odd_rows(odd, none):
     assert near_duplicates.near_duplicates(odd).count() == odd.count()
     kept = near_duplicates.keep_one(odd)
@@ -118,6 +136,45 @@ def test_main_text_inside_forms_and_page_builder_widgets():
             assert main_text.main_text(page).split("\n") == story
 
 
+def test_main_text_keeps_headings_and_sections_of_articles():
+    story = [prose(seed, 40) for seed in range(4)]
+    page = (
+        f'<body><article><h1>Title</h1><p>{story[0]}</p><h2 id="search">Search</h2><p>{story[1]}</p>'
+        f'<h2 id="related-work">Related work</h2><p>{story[2]}</p><section id="social-history">'
+        f'<h2>Social history</h2><p>{story[3]}</p></section><div class="related-posts"><p>Other news</p></div>'
+        '<section id="comments"><h2>Comments</h2><p>Great post!</p></section></article></body>'
+    )
+    want = ["Title", story[0], "Search", story[1], "Related work", story[2], "Social history", story[3]]
+    assert main_text.main_text(page).split("\n") == want
+
+
+def test_main_text_of_a_page_without_telling_names():
+    # Only the densities tell the story from the links and short notes around it.
+    story = [prose(seed, 60) for seed in range(5)]
+    links = "<div>" + "".join(f"<span><a href=x>Topic {i}</a></span>" for i in range(30)) + "</div>"
+    notes = "<div>" + "".join(f"<div><b>{i}</b><i>now</i></div>" for i in range(12)) + "</div>"
+    body = "".join(f"<p>{t}</p>" for t in story)
+    page = f"<body>{links}<div><div>{body}</div>{notes}</div>{links}</body>"
+    assert main_text.main_text(page).split("\n") == story
+
+
+def test_mix_reaches_its_targets_with_missing_and_repeated_ids(spark):
+    rows = [(None if i % 2 else 5, prose(i, 20 + i % 60), f"s{i % 3}") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    sizes = Counter()
+    for _, text, source in rows:
+        sizes[source] += len(text.split())
+    # Weights 1, 2 and 3 over sources of like size: no target is three times its source.
+    targets = {s: sum(sizes.values()) * w / 6 for s, w in (("s0", 1), ("s1", 2), ("s2", 3))}
+    taken = Counter()
+    for r in mixing.take_copies(docs).collect():
+        taken[r["source"]] += len(r["text"].split())
+    assert taken == {s: pytest.approx(t, abs=90) for s, t in targets.items()}
+    for r in mixing.mix(docs).where("doc_id = 5").limit(3).collect():
+        assert r["source_size"] in sizes.values()
+        assert r["target"] in [pytest.approx(t) for t in targets.values()]
+
+
 def test_packing_plans_place_every_piece():
     rng = random.Random(1)
     for _ in range(60):
@@ -222,3 +279,20 @@ def test_pipeline_runs_over_odd_rows(spark, odd, tmp_path):
     labels.write.parquet(f"{tmp_path}/labels.parquet")
     packed = pipeline.run(spark, str(tmp_path))
     assert {"doc_id", "piece", "sequence_id", "offset", "ids"} <= set(packed.columns)
+
+
+def test_pipeline_keeps_whole_clean_documents(spark, tmp_path, vocabulary):
+    pipeline = pytest.importorskip("corpus_pipeline")
+    texts = {i: prose(i, 120 + i) for i in range(40)}
+    # Made-up junk, a copy and a near copy.
+    texts |= {40: "# $ % " * 60, 41: "short", 42: texts[3], 43: texts[4] + " end"}
+    rows = [(i, t, "xx", "s", len(t)) for i, t in texts.items()]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, 1, 0)], "doc_id bigint, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    pieces = sorted(map(tuple, pipeline.run(spark, str(tmp_path)).select("doc_id", "piece", "ids").collect()))
+    assert {p[0] for p in pieces} == set(range(40))
+    coder = Tokenizer.from_file(vocabulary)
+    for doc_id, _, ids in pieces:
+        want = [*coder.encode(texts[doc_id], add_special_tokens=False).ids, 1]
+        assert np.frombuffer(ids, "<u4").tolist() == want

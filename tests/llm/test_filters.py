@@ -60,6 +60,8 @@ def test_classifier_on_held_out_documents(spark, odd, none):
     assert quality_classifier.quality_scores(none, labels).count() == 0
     # Without labels nothing speaks against a document.
     assert quality_classifier.keep_good(odd, labels.limit(0), odd).count() == odd.count()
+    one = spark.createDataFrame([(6, 1)], "doc_id bigint, quality int")
+    assert quality_classifier.keep_good(odd, one, odd).count() == odd.count()
 
 
 def test_network_gradients_match_differences(monkeypatch):

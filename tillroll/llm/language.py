@@ -235,7 +235,9 @@ def training_words(docs: DataFrame) -> dict[str, Counter]:
     share = F.lit(0.0)
     for lang, count in counts.items():
         share = F.when(F.col("lang") == lang, min(1.0, 4 * TRAINING_DOCS / count)).otherwise(share)
-    order = F.xxhash64("doc_id", F.lit("language sample"))
+    # Documents without an id are drawn by their text.
+    own = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.col("doc_id"))
+    order = F.xxhash64(own, F.lit("language sample"))
     sample = usable.where(F.pmod(order, F.lit(1_000_000)) < share * 1_000_000)
     # Long texts are cut down to their sampled words before they are ranked or leave their task.
     texts = sample.select("doc_id", "lang", "text")

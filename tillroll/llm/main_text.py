@@ -3,7 +3,9 @@
 Elements that never belong to an article go first: menus, headers and footers of the
 page, sidebars, notices, adverts, forms, scripts, styles and reader comments, known by
 their tag, role or by a word of their class or id. Such a word, or a form, says nothing on
-a page that has most of its text inside, as when one form spans the page. Every other node has a density: its
+a page that has most of its text inside, as when one form spans the page. Inside an article it
+counts only in a name without other words, and never on a heading or on a section whose id
+repeats its heading, since such names come from the article's own words. Every other node has a density: its
 characters per tag, lowered by the share of links. The node whose children's densities
 have the largest sum is the heart of the article. The lowest density on the path from
 there to the body is the threshold for the neighbours of the path: those belong to the
@@ -52,7 +54,15 @@ NEVER_ARTICLE = set(
     "ad ads advert adverts advertisement advertising sponsor sponsored comment comments commentlist reply "
     "replies respond disqus cookie cookies consent gdpr".split()
 )
+# Words that say nothing about what an element holds.
+PLAIN_NAMES = set(
+    "area article articles bar block blocks body bottom box button buttons card col column container content "
+    "element entry footer form group grid header icon icons inline inner item items js left link links list main "
+    "module outer page panel post posts right row section site slot stories story text thread title top unit "
+    "widget wp wrap wrapper".split()
+)
 ARTICLE = {"article", "main"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # A start tag that ends an open element of the same group, if that lies in the same scope.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
 ENDS |= {"tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -60,6 +70,20 @@ SCOPE = {"ul", "ol", "dl", "table", "select", "body", "html"}
 NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+def _words(name: str) -> list[str]:
+    return [w.lower() for w in NAME.findall(name)]
+
+
+def _marks(names: list[str], inside: bool) -> set[str]:
+    """The words of DROPPED_NAMES in these names; inside an article, only in names without other words."""
+    found = set()
+    for words in map(_words, names):
+        hit = DROPPED_NAMES.intersection(words)
+        if hit and (not inside or all(w in hit or w in PLAIN_NAMES for w in words)):
+            found |= hit
+    return found
+
+
 class Page(HTMLParser):
     """The nodes of a page in document order, and its text in pieces."""
 
@@ -68,6 +92,8 @@ class Page(HTMLParser):
         self.tags, self.parents = ["html"], [-1]
         # The words of DROPPED_NAMES that each node has.
         self.named: list[set[str]] = [set()]
+        # Whether each node is inside an article, and the words of its id.
+        self.inside, self.ids = [False], [[]]
         self.open = [0]
         # (node, text); an empty text is the edge of a block.
         self.pieces: list[tuple[int, str]] = []
@@ -81,10 +107,13 @@ class Page(HTMLParser):
             self._end(ENDS[tag], SCOPE)
         if tag == "body":
             self._end({"head"}, set())
-        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
+        names = [v for k, v in attrs if v and k in ("class", "id", "role")]
+        inside = self.inside[self.open[-1]] or tag in ARTICLE
         self.tags.append(tag)
         self.parents.append(self.open[-1])
-        named = DROPPED_NAMES.intersection(w.lower() for w in NAME.findall(names)) if names else set()
+        self.inside.append(inside)
+        self.ids.append([w for k, v in attrs if v and k == "id" for w in _words(v)])
+        named = set() if inside and tag in HEADINGS else _marks(" ".join(names).split(), inside)
         self.named.append(named | {"form"} if tag == "form" else named)
         node = len(self.tags) - 1
         if tag in BLOCKS:
@@ -114,6 +143,21 @@ class Page(HTMLParser):
                 return
 
 
+def _forget_heading_ids(page: Page) -> None:
+    """Clear the marks of sections in articles whose id repeats the words of their heading."""
+    heading, texts = [0] * len(page.tags), {}
+    for node in range(1, len(page.tags)):
+        heading[node] = node if page.tags[node] in HEADINGS else heading[page.parents[node]]
+    for node, text in page.pieces:
+        if heading[node]:
+            texts[heading[node]] = texts.get(heading[node], "") + text
+    for node, text in texts.items():
+        above = page.parents[node]
+        if page.inside[above] and page.named[above] and not page.named[above] & NEVER_ARTICLE:
+            if page.ids[above] and page.ids[above] == _words(text):
+                page.named[above] = set()
+
+
 def _meaningless(page: Page, dropped: list[bool]) -> set[str]:
     """The words whose elements hold at least half of the page's text outside links.
 
@@ -176,9 +220,9 @@ def main_text(html: str) -> str:
     holds = [tag in ARTICLE or tag == "h1" for tag in tags]
     for node in range(n - 1, 0, -1):
         holds[parents[node]] |= holds[node]
-    dropped, inside = [False] * n, [False] * n
+    _forget_heading_ids(page)
+    dropped, inside = [False] * n, page.inside
     for node in range(1, n):
-        inside[node] = inside[parents[node]] or tags[node] in ARTICLE
         dropped[node] = tags[node] in DROPPED or (tags[node] == "header" and not inside[node])
         if tags[node] == "body" or (holds[node] and tags[node] != "header"):
             page.named[node] = set()

@@ -104,18 +104,26 @@ def _copies(rows: pd.DataFrame) -> pd.DataFrame:
 def mix(docs: DataFrame) -> DataFrame:
     """How many copies, and so words, the mix takes of each document."""
     sized = stored(docs.select("doc_id", "source", n_words().alias("size")), "document-sizes")
+    return _mixed(sized, sized, ["doc_id"])
+
+
+def _mixed(rows: DataFrame, sized: DataFrame, carry: list[str]) -> DataFrame:
+    """``copies`` and ``taken`` of each row of ``rows``, with its columns ``carry``.
+
+    Both tables have the ``doc_id``, ``source`` and ``size`` of every document.
+    """
+    spark = sized.sparkSession
     by_source = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     totals = by_source.orderBy(F.asc_nulls_last("source")).collect()
     sizes = {k: r.source_size for k, r in enumerate(totals)}
     weights = [float(WEIGHTS[k % len(WEIGHTS)]) for k in sizes]
     targets = dict(enumerate(share_out(list(sizes.values()), weights)))
-    sources = docs.sparkSession.createDataFrame(
+    sources = spark.createDataFrame(
         [(k, r.source, sizes[k], targets[k]) for k, r in enumerate(totals)],
         "source_no int, source_name string, source_size bigint, target double",
     )
-    numbered = sized.join(sources, F.col("source").eqNullSafe(F.col("source_name"))).select(
-        "doc_id", "size", "source_no", "source_size", "target"
-    )
+    same = F.col("source").eqNullSafe(F.col("source_name"))
+    numbered = sized.join(sources, same).select("size", "source_no")
     means = sized.groupBy("source").agg(F.avg("size").alias("mean"))
     means = sources.join(means, F.col("source").eqNullSafe(F.col("source_name")))
     histogram = stored(
@@ -126,7 +134,7 @@ def mix(docs: DataFrame) -> DataFrame:
         "size-counts",
     )
     tilts = find_tilts(histogram, targets, sizes)
-    tilted = docs.sparkSession.createDataFrame(
+    tilted = spark.createDataFrame(
         [(k, tilts.get(k, 0.0)) for k in sizes], "source_no int, tilt double"
     )
     # A group here has one row per document size of the source, not per document.
@@ -138,10 +146,12 @@ def mix(docs: DataFrame) -> DataFrame:
     )
     each = F.floor(F.col("copies") / F.col("n"))
     extra = (F.col("number") < F.col("copies") % F.col("n")).cast("bigint")
+    # The driver has made this table of the sources, so it is small enough to send.
+    numbers = rows.join(F.broadcast(sources), same).drop("source", "source_name")
     return (
-        ranked(numbered, ["source_no", "size"], ["doc_id"], "number")
+        ranked(numbers, ["source_no", "size"], ["doc_id"], "number")
         .join(copies, ["source_no", "size"])
-        .select("doc_id", "size", "source_size", "target", (each + extra).alias("copies"))
+        .select(*carry, "size", "source_size", "target", (each + extra).alias("copies"))
         .withColumn("taken", F.col("copies") * F.col("size"))
     )
 
@@ -149,12 +159,13 @@ def mix(docs: DataFrame) -> DataFrame:
 def take_copies(docs: DataFrame) -> DataFrame:
     """The mixed corpus: each document as often as the mix takes it.
 
-    Rows that share a ``doc_id`` are taken equally often.
+    Each row has its own number of copies, also where rows share a ``doc_id`` or have none.
     """
-    taken = mix(docs).groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("copies"))
-    rows = docs.select(F.struct("*").alias("doc"))
+    rows = docs.select("doc_id", "source", n_words().alias("size"), F.struct("*").alias("doc"))
+    sized = stored(rows.drop("doc"), "document-sizes")
     return (
-        rows.join(taken.where("copies > 0"), F.col("doc.doc_id").eqNullSafe(F.col("taken_id")))
+        _mixed(rows, sized, ["doc"])
+        .where("copies > 0")
         .select("doc", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
         .select("doc.*")
     )

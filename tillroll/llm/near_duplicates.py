@@ -117,10 +117,12 @@ def _buckets(members: DataFrame) -> tuple[DataFrame, DataFrame]:
             F.count(F.lit(1)).alias("sets"),
             F.sum("n").alias("tokens"),
             F.bit_xor(F.xxhash64("key")).alias("contents"),
+            F.min("run").alias("run"),
         )
         .where("sets > 1")
         .groupBy("sets", "tokens", "contents")
-        .agg(F.min("bucket").alias("bucket"))
+        # The earliest run leaves the most tokens to split a large bucket by.
+        .agg(F.min_by("bucket", F.struct("run", "bucket")).alias("bucket"))
     )
     parts = F.ceil(F.greatest(F.col("sets") / BUCKET_SETS, F.col("tokens") / BUCKET_TOKENS))
     sized = stored(found.select("bucket", parts.cast("int").alias("parts")), "buckets")
@@ -152,6 +154,11 @@ def _memberships(sets: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, ready)
 
 
+def _blocks(n: int) -> list[slice]:
+    """Rows of a square table in blocks, so that no step makes a second table of its size."""
+    return [slice(at, at + 256) for at in range(0, n, 256)]
+
+
 def _similar(sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
     """Which sets are similar to which, by the exact sizes of their intersections."""
     if len(sets) == 2:
@@ -170,8 +177,12 @@ def _similar(sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
         a, b = np.searchsorted(token, [at, at + width])
         has = np.zeros((len(sets), width), np.float32)
         has[owner[a:b], token[a:b] - at] = 1
-        common += has @ has.T
-    return 9 * common >= 4 * (sizes[:, None] + sizes)
+        for rows in _blocks(len(sets)):
+            common[rows] += has[rows] @ has.T
+    near = np.empty(common.shape, bool)
+    for rows in _blocks(len(sets)):
+        near[rows] = 9 * common[rows] >= 4 * (sizes[rows, None] + sizes)
+    return near
 
 
 def _compare(rows: list[dict], bucket: int) -> list[tuple[int, int, int]]:
@@ -188,19 +199,22 @@ def _compare(rows: list[dict], bucket: int) -> list[tuple[int, int, int]]:
     root, before = keys, None
     while before is None or (root != before).any():
         before = root
-        root = np.minimum(root, np.where(near, root, np.iinfo(np.int64).max).min(1))
+        least = [np.where(near[b], root, np.iinfo(np.int64).max).min(1) for b in _blocks(len(rows))]
+        root = np.minimum(root, np.concatenate(least))
     # Pairs within one part of a large bucket belong to the task for only this part. A task
     # for two parts leaves them out, also when one of its parts is empty.
     if rows[0]["two_parts"]:
         part = np.array([r["part"] for r in rows])
-        near &= part[:, None] != part
+        for b in _blocks(len(rows)):
+            near[b] &= part[b, None] != part
     earlier = sorted({b for r in rows for b in r["buckets"] if b < bucket})
     if earlier:
         place = {b: i for i, b in enumerate(earlier)}
         met = np.zeros((len(rows), len(earlier)), np.float32)
         for i, r in enumerate(rows):
             met[i, [place[b] for b in r["buckets"] if b < bucket]] = 1
-        near &= (met @ met.T) == 0
+        for b in _blocks(len(rows)):
+            near[b] &= (met[b] @ met.T) == 0
     links = near @ np.array([r["copies"] for r in rows])
     return list(zip(keys.tolist(), links.tolist(), root.tolist(), strict=True))
 
@@ -242,13 +256,25 @@ def _links(docs: DataFrame, sets: DataFrame) -> DataFrame:
     wanted = homes.join(sets.select("key", "copies", "first"), "key")
     texts = docs.select("doc_id", "text").join(wanted, _is_first())
 
+    sent: set[int] = set()
+
     def tokens(found: list[str]) -> list[list]:
-        all_ = [shingles(t) for t in found]
-        return [[_text_key(s) for s in all_], [np.unique(s).tobytes() for s in all_]]
+        keys, sets = [], []
+        for found_shingles in map(shingles, found):
+            key = _text_key(found_shingles)
+            # Copies may share their id, or have none: a task sends each text on once.
+            keys.append(None if key in sent else key)
+            sets.append(b"" if key in sent else np.unique(found_shingles).tobytes())
+            sent.add(key)
+        return [keys, sets]
+
+    def clear() -> None:
+        forget_words()
+        sent.clear()
 
     # Texts whose hashes are equal by chance have other keys.
     fields = {"text_key": "bigint", "tokens": "binary"}
-    read = map_texts(texts, fields, tokens, clear=forget_words).where("text_key = key")
+    read = map_texts(texts, fields, tokens, clear=clear).where("text_key = key")
     placed = read.select(
         "key", "copies", "tokens", F.col("homes.bucket").alias("buckets"), F.explode("homes").alias("home")
     ).select("key", "copies", "tokens", "buckets", "home.bucket", "home.parts")

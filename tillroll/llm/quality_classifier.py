@@ -169,10 +169,12 @@ def keep_good(docs: DataFrame, labels: DataFrame, examples: DataFrame) -> DataFr
     """The documents that reach ``THRESHOLD``, with all their columns.
 
     The model learns from the labelled ``examples``, which can include documents that an
-    earlier filter has taken out of ``docs``. Without any labels every document stays.
+    earlier filter has taken out of ``docs``. Unless both classes are labelled, nothing tells
+    them apart and every document stays.
     """
-    model = learn(measure(examples), labels)
-    if not model.means and model.share == 0.5:
+    labelled = examples.join(labels.where("quality IN (0, 1)").select("doc_id"), "doc_id", "left_semi")
+    model = learn(measure(labelled), labels)
+    if not model.means:
         return docs
     rows = docs.select(F.struct("*").alias("doc"), F.col("text"))
     scored = map_texts(rows, {"score": "double"}, lambda texts: [model.score(statistics(texts))])

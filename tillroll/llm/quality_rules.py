@@ -3,13 +3,15 @@
 Two fixed rules reject a document outright: fewer than ``MIN_WORDS`` words, or
 more than half of its words inside repeated three-word windows. The others
 compare a document with its peers. Mergeable quantile sketches of each measure,
-one per language and source, give the quartiles; a document fails when a
-measure lies more than ``SPREAD`` interquartile ranges outside them. ``SLACK``
-keeps a very even source from rejecting ordinary documents, and a pair of
+one per language and source, give its median and outer quantiles; a document fails
+when a measure lies beyond an outer quantile by more than ``SPREAD`` times that
+quantile's distance from the median. ``SLACK`` keeps a measure that is 0 in nearly
+all documents of a group from rejecting ordinary ones, and a pair of
 language and source with few documents uses the sketch of its language.
 
 Everything is DataFrame expressions. NULL and empty texts have no words and
-fail. NULL languages and sources are groups of their own.
+fail. NULL languages and sources are groups of their own. Repeated rows count each
+time and get the same verdict; an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -23,12 +25,15 @@ from tillroll.llm.common import broadcast_if_small, stored
 
 SPACE = r"[\x20\x09-\x0D]+"
 MIN_WORDS = 50
-SPREAD = 3.0
+# A limit lies beyond an outer quantile by so many times its distance from the median.
+SPREAD = 4.0
 MIN_GROUP = 100
 
-# Measure: the least distance from the quartiles that can fail a document.
-SLACK = {"symbol_rate": 0.1, "repeat_rate": 0.4, "line_repeat_rate": 0.6, "word_length": 2.0}
-# Measures for which a value far below the quartiles fails as well.
+# The outer quantile of each measure. Up to a quarter of a source may be full of symbols.
+OUTER = {"symbol_rate": 0.75, "repeat_rate": 0.9, "line_repeat_rate": 0.9, "word_length": 0.9}
+# The least such distance. It matters for measures that are 0 in nearly all documents of a group.
+SLACK = {"symbol_rate": 0.1, "repeat_rate": 0.4, "line_repeat_rate": 0.5, "word_length": 0.5}
+# Measures for which a value far below the others fails as well.
 TWO_SIDED = {"word_length"}
 
 # A mark holds the place of a window in its low bits and part of its hash above.
@@ -153,10 +158,11 @@ def base_failed() -> Column:
     return (q["n_words"] < MIN_WORDS) | (100 * q["n_repeat_words"] > 50 * q["n_words"])
 
 
-def quartiles(counted: DataFrame) -> DataFrame:
-    """One row per language and source: the sketched quartiles of each measure."""
+def quantiles(counted: DataFrame) -> DataFrame:
+    """One row per language and source: low quantile, median and high quantile of each measure."""
     sketches = [
-        F.percentile_approx(m, [0.25, 0.75], 10_000).alias(name) for name, m in _measures().items()
+        F.percentile_approx(m, [1 - OUTER[name], 0.5, OUTER[name]], 10_000).alias(name)
+        for name, m in _measures().items()
     ]
     usable = counted.where(~base_failed())
     pair = usable.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"), *sketches)
@@ -177,14 +183,13 @@ def judge(docs: DataFrame, carry: list[str]) -> DataFrame:
     rules has no limits and needs none.
     """
     counted = stored(text_counts(docs, carry), "text-counts")
-    limits = broadcast_if_small(quartiles(counted), "quality-limits")
+    limits = broadcast_if_small(quantiles(counted), "quality-limits")
     within = F.lit(True)
     for name, measure in _measures().items():
-        low, high = F.col(name)[0], F.col(name)[1]
-        room = F.greatest(SPREAD * (high - low), F.lit(SLACK[name]))
-        within &= measure <= high + room
+        low, median, high = (F.col(name)[i] for i in range(3))
+        within &= measure <= high + F.greatest(SPREAD * (high - median), F.lit(SLACK[name]))
         if name in TWO_SIDED:
-            within &= measure >= low - room
+            within &= measure >= low - F.greatest(SPREAD * (median - low), F.lit(SLACK[name]))
     same = F.col("lang").eqNullSafe(F.col("limit_lang"))
     same &= F.col("source").eqNullSafe(F.col("limit_source"))
     return counted.join(limits, same, "left").select(
