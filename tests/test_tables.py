@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date
 from decimal import Decimal
 
+import pytest
 from orders_fixture import GOLDEN_WEEK, order_rows
 from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.plans import dimensions, facts, retention, runs, staging
-from tillroll.sinks.tables import Warehouse, add_column_default, append, ensure_table, overwrite_partition
+from tillroll.sinks.tables import (
+    Warehouse,
+    add_column_default,
+    append,
+    ensure_table,
+    overwrite_partition,
+    switch_partitions,
+)
 
 
 def _mart_row(week, item, count=1):
@@ -46,6 +55,57 @@ def test_static_overwrite_replaces_one_partition(spark):
     assert sorted(r["item_id"] for r in wh.read(table).collect()) == [2, 3]
 
 
+def test_a_stopped_switch_leaves_old_or_new_rows(spark, monkeypatch):
+    wh = Warehouse.fresh(spark, "t")
+    table = wh.mrt("p")
+    kind = "item_id int, item_name string, d date"
+    days = [date(2022, 1, i) for i in range(1, 5)]
+    ensure_table(spark, table, schemas.D_ITEM, ("d date",))
+    append(spark.createDataFrame([(1, "old", d) for d in days] + [(1, "old", None)], kind), table)
+    new = spark.createDataFrame([(2, "new", d) for d in days[1:]] + [(2, "new", None)], kind)
+
+    def stored() -> dict:
+        return {r["d"]: r["item_name"] for r in wh.read(table).collect()}
+
+    done, run = [], spark.sql
+
+    def stop_in_the_middle(text: str):
+        if "SET LOCATION" in text:
+            done.append(text)
+            if len(done) == 3:
+                raise RuntimeError("stopped")
+        return run(text)
+
+    monkeypatch.setattr(spark, "sql", stop_in_the_middle)
+    with pytest.raises(RuntimeError):
+        switch_partitions(wh, new, table, days[1:])
+    monkeypatch.undo()
+    assert stored() == {None: "old", days[0]: "old", days[1]: "new", days[2]: "new", days[3]: "old"}
+    # A day without new rows ends empty; undated rows are a partition, too.
+    switch_partitions(wh, new, table, [*days, None])
+    assert stored() == {None: "new"} | dict.fromkeys(days[1:], "new")
+    append(spark.createDataFrame([(3, "more", days[0])], kind), table)
+    assert stored()[days[0]] == "more"
+
+
+def test_late_sales_are_added_to_their_days(spark):
+    wh = Warehouse.fresh(spark, "t")
+    staging.stage_order_rows(wh, order_rows(spark, GOLDEN_WEEK))
+    facts.build_fact_all(wh)
+    retention.build_all_weeks(wh)
+    late = [("l1", "2022-05-03 08:00:00", 1, 9, 10, 1, "3.00", "refunded"), ("l2", None, 1, 9, 10, 1, "1.00", "shipped"),
+            ("l3", "2022-06-01 08:00:00", 1, 9, 10, 1, None, "shipped")]
+    staging.stage_order_rows(wh, order_rows(spark, late, "increments/q/20220610_user_order_log.csv"))
+    found = sorted(map(tuple, facts.repair_late_sales(wh).collect()))
+    assert found == [(20220503, 18, 1, 1, Decimal("-3.00")), (20220601, 22, 0, 1, Decimal("0.00"))]
+    assert facts.repair_late_sales(wh).count() == 0
+    assert {r["period_id"] for r in retention.read_mart(wh).collect()} == {18, 19, 22}
+    mart = Counter(map(tuple, retention.read_mart(wh).collect()))
+    facts.build_fact_all(wh)
+    retention.build_all_weeks(wh)
+    assert mart == Counter(map(tuple, retention.read_mart(wh).collect()))
+
+
 def test_status_migration_is_repeatable(spark):
     wh = Warehouse.fresh(spark, "t")
     rows = order_rows(spark, [(u, t, c, k, i, q, a, None) for u, t, c, k, i, q, a, _ in GOLDEN_WEEK[:3]])

@@ -25,10 +25,9 @@ from tillroll.functions.money import signed_amount
 from tillroll.sinks.tables import (
     Warehouse,
     append,
-    drop_partitions,
     ensure_table,
-    overwrite_partition,
     overwrite_partitions,
+    switch_partitions,
 )
 
 FACT_COLUMNS = schemas.names(schemas.FACT_SALES)
@@ -121,8 +120,7 @@ def build_fact_day(wh: Warehouse, ds: date, staged: DataFrame | None = None) ->
     table = fact_table(wh)
     cal = wh.spark.table(calendar_table(wh))
     day = _staged_on(wh, ds, ds) if staged is None else staged.where(_time_range(ds, ds))
-    rows = fact_rows(day, cal).drop("sale_date")
-    overwrite_partition(rows, table, {"sale_date": ds})
+    switch_partitions(wh, fact_rows(day, cal), table, [ds])
     return table
 
 
@@ -131,17 +129,58 @@ def build_fact_days(wh: Warehouse, start: date, end: date) -> str:
     table = fact_table(wh)
     cal = wh.spark.table(calendar_table(wh))
     rows = fact_rows(_staged_on(wh, start, end), cal)
-    days = [start + timedelta(days=i) for i in range((end - start).days + 1)]
-    drop_partitions(wh.spark, table, "sale_date", days)
-    append(rows, table)
+    switch_partitions(wh, rows, table, [start + timedelta(days=i) for i in range((end - start).days + 1)])
     return table
 
 
+LATE_SALES = "date_id int, week_of_year int, stored_rows bigint, added_rows bigint, added_amount decimal(24,2)"
+
+
+def repair_late_sales(wh: Warehouse) -> DataFrame:
+    """Bring the days of the fact up to date that staged orders have more rows for.
+
+    Such rows arrived in a file after their day's run. Only these days are rewritten, and only
+    their weeks of the retention mart refreshed. Returns a row per repaired day with what was
+    stored and what was added; a second run finds nothing to repair.
+    """
+    from tillroll.plans import retention
+    from tillroll.plans.staging import staged_orders_table
+
+    spark, table = wh.spark, fact_table(wh)
+    cal = wh.read(calendar_table(wh))
+
+    def by_day(rows: DataFrame, name: str) -> DataFrame:
+        amount = F.coalesce(F.sum("payment_amount"), F.lit(0)).alias(f"{name}_amount")
+        dated = rows.where(F.col("date_id").isNotNull())
+        return dated.groupBy("sale_date").agg(F.count(F.lit(1)).alias(name), amount)
+
+    staged = by_day(fact_rows(wh.read(staged_orders_table(wh)), cal), "due")
+    lacking = (
+        staged.join(by_day(wh.read(table), "stored"), "sale_date", "left")
+        .withColumn("stored", F.coalesce("stored", F.lit(0)))
+        .where("due > stored")
+        .select(
+            date_key(F.col("sale_date")),
+            F.weekofyear("sale_date"),
+            "stored",
+            F.col("due") - F.col("stored"),
+            (F.col("due_amount") - F.coalesce("stored_amount", F.lit(0))).cast("decimal(24,2)"),
+            "sale_date",
+        )
+        .collect()
+    )
+    days = [r.sale_date for r in lacking]
+    if days:
+        fresh = fact_rows(wh.read(staged_orders_table(wh)).where(on_days(days)), cal)
+        switch_partitions(wh, fresh, table, days)
+        retention.refresh_weeks(wh, {d.isocalendar()[1] for d in days})
+    return spark.createDataFrame([tuple(r)[:-1] for r in lacking], LATE_SALES)
+
+
 def rebuild_fact_days(wh: Warehouse, days: list) -> str:
     """Recompute the fact partitions of ``days`` (``None`` is the undated partition).
 
-    Each listed day must have staged rows, as the days of a just-staged batch
-    do; dynamic overwrite then replaces exactly those partitions.
+    A day without staged rows ends empty.
     """
     table = fact_table(wh)
     if not days:
@@ -152,7 +191,7 @@ def rebuild_fact_days(wh: Warehouse, days: list) -> str:
     keep = on_days(dated)
     if len(dated) < len(days):
         keep = keep | F.col("date_time").isNull()
-    overwrite_partitions(fact_rows(staged.where(keep), cal), table)
+    switch_partitions(wh, fact_rows(staged.where(keep), cal), table, days)
     return table
 
 

@@ -33,9 +33,9 @@ from tillroll.operators.segments import (
 from tillroll.sinks.tables import (
     Warehouse,
     append,
-    drop_partitions,
     ensure_table,
     overwrite_partition,
+    switch_partitions,
 )
 
 
@@ -119,21 +119,21 @@ def refresh_week(
     week = ds.isocalendar()[1]
     if fact is None:
         fact, cal = _fact_and_calendar(wh)
-    rows = retention_rows(fact, cal, weeks=[week])
-    overwrite_partition(rows, table, {"period_id": week})
+    switch_partitions(wh, retention_rows(fact, cal, weeks=[week]), table, [week])
     return table
 
 
 def refresh_weeks(wh: Warehouse, weeks: Iterable[int]) -> str:
-    """Recompute several week numbers from the whole fact and replace them."""
+    """Recompute several week numbers from the whole fact and replace them.
+
+    Each week keeps its old rows until the new ones are in place.
+    """
     weeks = sorted(set(weeks))
     table = mart_table(wh)
     if not weeks:
         return table
     fact, cal = _fact_and_calendar(wh)
-    rows = retention_rows(fact, cal, weeks=weeks)
-    drop_partitions(wh.spark, table, "period_id", weeks)
-    append(rows, table)
+    switch_partitions(wh, retention_rows(fact, cal, weeks=weeks), table, weeks)
     return table
 
 

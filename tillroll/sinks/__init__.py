@@ -12,6 +12,7 @@ from tillroll.sinks.tables import (
     overwrite_partitions,
     recreate_table,
     shared_root,
+    switch_partitions,
     table_exists,
 )
 
@@ -27,5 +28,6 @@ __all__ = [
     "overwrite_partitions",
     "recreate_table",
     "shared_root",
+    "switch_partitions",
     "table_exists",
 ]

@@ -6,7 +6,10 @@ columns last. Partition replacement uses Spark's own overwrite semantics:
 * one partition: a static ``INSERT OVERWRITE ... PARTITION (k = v)``, which also
   clears the partition when the new rows are empty;
 * many partitions: dynamic partition overwrite, enabled for that write only,
-  which replaces the partitions present in the new rows and keeps all others.
+  which replaces the partitions present in the new rows and keeps all others;
+* partitions that readers use meanwhile: the new rows go to a fresh folder, and
+  each partition is then pointed to it. A run that stops at any moment leaves every
+  partition with its old or its new rows. Replaced files stay where they are.
 
 There are no transactions: assume one writer per table, and recover from a
 failed write by running the job again.
@@ -215,6 +218,35 @@ def overwrite_partition(df: DataFrame, table: str, spec: dict) -> None:
         spark.catalog.dropTempView(view)
 
 
+def _make_folder(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+
+
+def switch_partitions(wh: Warehouse, df: DataFrame, table: str, values: Iterable) -> None:
+    """Replace the partitions of ``values`` by the rows of ``df``, never leaving one without rows.
+
+    ``df`` has rows of these partitions only; one without rows ends empty. The table has one
+    partition column, of dates or whole numbers.
+    """
+    values = list(values)
+    if not values:
+        return
+    spark, column = wh.spark, partition_columns(wh.spark, table)[0]
+    fresh = f"{wh.scratch_path('partitions')}/{uuid.uuid4().hex}"
+    rows = _clustered(_by_table_order(spark, df, table), table)
+    rows.write.partitionBy(column).parquet(fresh)
+    known = {r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    for value in values:
+        name = f"{column}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+        folder, spec = f"{fresh}/{name}", f"PARTITION (`{column}` = {_sql_literal(value)})"
+        _make_folder(spark, folder)  # it has no files yet where the partition has no new rows
+        change = "{} SET LOCATION" if name in known else "ADD {} LOCATION"
+        spark.sql(f"ALTER TABLE {table} {change.format(spec)} '{folder}'")
+    spark.catalog.refreshTable(table.replace("`", ""))
+
+
 def drop_partitions(spark: SparkSession, table: str, column: str, values: Iterable) -> None:
     """Remove the partitions whose ``column`` takes one of ``values``."""
     specs = [f"PARTITION (`{column}` = {_sql_literal(v)})" for v in values]
