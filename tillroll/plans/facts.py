@@ -12,6 +12,7 @@ orders, so the join never shuffles the fact.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,8 +65,8 @@ def extend_calendar(wh: Warehouse, end: date) -> str:
     return table
 
 
-def fact_rows(staged: DataFrame, cal: DataFrame) -> DataFrame:
-    """Fact rows of staged orders, with ``sale_date`` for partitioning."""
+def fact_rows(staged: DataFrame, cal: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Fact rows of staged orders, with ``sale_date`` for partitioning and the columns ``carry``."""
     days = F.broadcast(cal.select("date_actual", "date_id"))
     joined = staged.join(days, F.to_date(staged["date_time"]) == days["date_actual"], "left")
     return joined.select(
@@ -77,6 +78,7 @@ def fact_rows(staged: DataFrame, cal: DataFrame) -> DataFrame:
         signed_amount(F.col("status"), F.col("payment_amount")).alias("payment_amount"),
         "status",
         F.to_date(staged["date_time"]).alias("sale_date"),
+        *carry,
     )
 
 

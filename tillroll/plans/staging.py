@@ -20,6 +20,7 @@ a load again changes nothing.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import PySparkException
@@ -100,6 +101,16 @@ def staged_orders_table(wh: Warehouse) -> str:
     return table
 
 
+FILE_LOADS = "source_file string, batch_date date, load_id string"
+
+
+def file_loads_table(wh: Warehouse) -> str:
+    """The list of order files staged so far; a file that is staged again is listed again."""
+    table = wh.stg("order_file_loads")
+    ensure_table(wh.spark, table, T.StructType.fromDDL(FILE_LOADS))
+    return table
+
+
 _WATERMARKS = T.StructType(
     [T.StructField("table_name", T.StringType()), T.StructField("max_id", T.LongType())]
 )
@@ -134,6 +145,10 @@ def store_staged(wh: Warehouse, staged: DataFrame) -> None:
     """
     table = staged_orders_table(wh)
     staged = staged.checkpoint(eager=True)
+    # Listed before the rows are stored: a load that stops in between is listed again when it
+    # is repeated, and what follows loads (the dimensions) looks at the files again.
+    files = staged.select("source_file", "batch_date").distinct()
+    append(files.withColumn("load_id", F.lit(uuid.uuid4().hex)), file_loads_table(wh))
     # One value per file date.
     dates = [r[0] for r in staged.select("batch_date").distinct().collect()]
     stored = wh.read(table).where(F.col("batch_date").isin(dates))

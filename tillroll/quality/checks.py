@@ -15,6 +15,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.config import (
     BUSINESS_END,
@@ -26,29 +27,30 @@ from tillroll.config import (
 from tillroll.functions.dates import file_business_date, file_name, is_day_file
 
 
+def falsy_columns(schema: T.StructType) -> Column:
+    """The names of the columns whose value is falsy: 0, false, NULL or an empty string."""
+    names = []
+    for f in schema.fields:
+        value = F.col(f.name)
+        if isinstance(f.dataType, T.BooleanType):
+            good = value
+        elif isinstance(f.dataType, T.StringType):
+            good = value != ""
+        elif isinstance(f.dataType, T.NumericType):
+            good = value != 0
+        else:
+            good = value.isNotNull()
+        names.append(F.when(~F.coalesce(good, F.lit(False)), F.lit(f.name)))
+    return F.array_compact(F.array(*names))
+
+
 def truthy(df: DataFrame) -> DataFrame:
     """One row with ``passed``: the first row exists and every value in it is truthy.
 
     0, false, NULL and the empty string are falsy; a query with no row fails.
     """
-    tests: list[Column] = []
-    for f in df.schema.fields:
-        c = F.col(f.name)
-        kind = f.dataType.typeName()
-        if kind == "boolean":
-            t = c
-        elif kind == "string":
-            t = c != ""
-        elif kind in ("integer", "long", "short", "byte", "double", "float", "decimal"):
-            t = c != 0
-        else:
-            t = c.isNotNull()
-        tests.append(F.coalesce(t, F.lit(False)))
-    passed = F.lit(True)
-    for t in tests:
-        passed = passed & t
     # A global aggregate returns one row even over no rows; NULL then fails.
-    first = df.limit(1).select(passed.alias("passed"))
+    first = df.limit(1).select((F.size(falsy_columns(df.schema)) == 0).alias("passed"))
     return first.agg(F.coalesce(F.bool_and("passed"), F.lit(False)).alias("passed"))
 
 
