@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tillroll import schemas
-from tillroll.plans import csv_staging, staging
+from tillroll.plans import csv_staging, staging, untyped_staging
 from tillroll.sinks.tables import Warehouse
 from tillroll.sources.csv_landing import read_csv_extract
 
@@ -128,3 +128,49 @@ def test_file_checks_over_a_landing_folder(spark):
 def test_day_selection_by_file_name(spark):
     rows = read_csv_extract(spark, _landing(), "user_order_log", ORDER_SCHEMA, ds=date(2022, 5, 3))
     assert sorted(r["uniq_id"] for r in rows.collect()) == ["u3", "u4"]
+
+
+def test_surplus_fields_refuse_the_file(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    _write(root, "increments/a/20220801_user_order_log.csv", "uniq_id,item_name,status\nu1,cup,shipped\nu2,cup, blue,refunded\n")
+    report = csv_staging.stage_order_files(Warehouse.fresh(spark, "t"), root)
+    assert [tuple(r)[1:] for r in report.collect()] == [(2, [], 1, 0)]
+    schema = type(ORDER_SCHEMA)([f for f in ORDER_FIELDS if f.name in ("uniq_id", "status")])
+    with pytest.raises(PySparkException, match="more fields than columns in record 2"):
+        read_csv_extract(spark, root, "user_order_log", schema).collect()
+
+
+def test_column_types_fit_all_values_of_all_files(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    _write(root, "a/2022-01-01price_log.csv", 'whole,number,word,day,none\n3.0,1,7,2022-01-01 10:00:00,NA\n"12",2.5,8,,\n')
+    _write(root, "b/2022-01-02price_log.csv", "day,word,number,extra\n2022-01-02 00:00:00,x,1e3,99999999999999999999\n")
+    wh = Warehouse.fresh(spark, "t")
+    got = {r[0]: tuple(r)[1:] for r in untyped_staging.stage_untyped(wh, root, "price_log").collect()}
+    assert got == {
+        "whole": ("bigint", 1, 2),
+        "number": ("double", 2, 3),
+        "word": ("string", 2, 3),
+        "day": ("timestamp", 2, 2),
+        "none": ("string", 1, 0),
+        "extra": ("double", 1, 1),
+    }
+    rows = wh.read(wh.stg("price_log")).orderBy("number").collect()
+    assert [(r["whole"], r["number"], r["word"], r["extra"]) for r in rows] == [
+        (3, 1.0, "7", None),
+        (12, 2.5, "8", None),
+        (None, 1000.0, "x", 1e20),
+    ]
+
+
+def test_warehouse_starts_from_one_csv_history(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    _write(root, "history/h/user_order_log.csv",
+           "id,uniq_id,date_time,city_id,city_name,customer_id,first_name,last_name,item_id,item_name,quantity,payment_amount\n"
+           '1,u1,2022-05-02 10:00:00,1,Town,7,Ann,Lee,3,"red\ncup",3.0,1.50\n'
+           '2,u1,2022-05-02 11:00:00,1,Town,7,Ann,Lee,3,"red\ncup",1,2.00\n'
+           '3,u2,,NA,,8,Bo,,3,"blue\ncup",1,4.00\n')
+    rows = csv_staging.warehouse_from_csv(spark, root).orderBy("line_no").collect()
+    assert [tuple(r) for r in rows] == [
+        (1, 20220502, 3, "red\ncup", 7, "Ann", "Lee", 1, "Town", 3, Decimal("1.50"), "shipped"),
+        (3, None, 3, "red\ncup", 8, "Bo", None, None, None, 1, Decimal("4.00"), "shipped"),
+    ]
