@@ -8,7 +8,7 @@ from conftest import data_dir
 
 from tillroll.plans import facts, reports, retention, staging
 from tillroll.sinks.tables import Warehouse
-from tillroll.sources.extracts import day_rows, read_extract
+from tillroll.sources.extracts import day_rows, range_rows, read_extract
 
 
 def plan_of(df) -> str:
@@ -63,3 +63,10 @@ def test_week_report_keeps_other_weeks_out_of_the_dedup(spark):
     plan = plan_of(reports.customer_retention_week(spark, data_dir("sf0.001")))
     assert "LeftSemi" in plan and "GreaterThanOrEqual(date_time" in plan
     assert "first_name" not in plan
+
+
+def test_files_of_a_date_range_are_named_to_the_scan(spark, capsys):
+    rows = range_rows(read_extract(spark, data_dir("sf0.001"), "user_order_log"), date(2023, 11, 20), date(2023, 11, 26))
+    rows.select("quantity").explain("formatted")
+    pushed = next(line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line)
+    assert "In(source_file" in pushed and "20231124_user_order_log.csv" in pushed

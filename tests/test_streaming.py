@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import tempfile
+from collections import Counter
 
+import pytest
 from orders_fixture import GOLDEN_WEEK, order_rows
 
-from tillroll.plans import facts, staging
+from tillroll.plans import facts, retention, retention_totals, staging
 from tillroll.sinks.tables import Warehouse
 from tillroll.streaming import ingest
 
@@ -35,3 +37,37 @@ def test_restarts_and_redelivery_stage_each_file_once(spark):
     assert got == want
     # The fact holds one row per staged order, late rows included.
     assert facts.read_fact(wh).count() == len(want)
+
+
+def test_mart_from_stored_totals_equals_a_full_computation(spark):
+    a, b = "increments/a/20220506_user_order_log.csv", "increments/b/20220510_user_order_log.csv"
+    moved = [(u, "2022-05-16 08:00:00", *rest) for u, _, *rest in GOLDEN_WEEK[2:4]]
+    waves = [
+        order_rows(spark, GOLDEN_WEEK[:8], a),
+        # Late rows of the first week, then its file once more with other dates.
+        order_rows(spark, GOLDEN_WEEK[8:], b),
+        order_rows(spark, GOLDEN_WEEK[:1] + moved, a),
+    ]
+    wh = Warehouse.fresh(spark, "t")
+    handle = ingest.retention_handler(wh)
+    for number, wave in enumerate(waves):
+        handle(wave, number)
+        staged = wh.read(staging.staged_orders_table(wh))
+        cal = facts.calendar(spark)
+        want = Counter(map(tuple, retention.retention_rows(facts.fact_rows(staged, cal), cal).collect()))
+        assert want and Counter(map(tuple, retention.read_mart(wh).collect())) == want
+
+
+def test_a_stopped_refresh_is_made_up_for(spark, monkeypatch):
+    name = "increments/a/20220506_user_order_log.csv"
+    wh = Warehouse.fresh(spark, "t")
+    handle = ingest.retention_handler(wh)
+    handle(order_rows(spark, GOLDEN_WEEK[:4], name), 0)
+    later = order_rows(spark, [("n1", "2022-06-01 08:00:00", 1, 1, 1, 1, "1.00", "shipped")], name)
+    monkeypatch.setattr(retention_totals, "refresh_from_totals", lambda wh, weeks: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        handle(later, 1)
+    monkeypatch.undo()
+    handle(later, 1)
+    # The first version's week has no rows any more.
+    assert [r["period_id"] for r in retention.read_mart(wh).collect()] == [22]

@@ -17,6 +17,8 @@ gives each segment's rows, money and units.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,8 +28,8 @@ from tillroll.functions.money import coalesce_zero
 _MONEY = "decimal(24,2)"
 
 
-def customer_item_totals(week_rows: DataFrame) -> DataFrame:
-    """Per (period_id, customer, item, city): shipped and refunded rows, money, units.
+def customer_item_totals(week_rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Per (period_id, customer, item, city) and ``carry``: shipped and refunded rows, money, units.
 
     ``week_rows`` needs ``period_id``, ``customer_id``, ``item_id``,
     ``city_id``, ``status``, ``payment_amount`` and ``quantity``. Rows without
@@ -38,7 +40,7 @@ def customer_item_totals(week_rows: DataFrame) -> DataFrame:
     refunded = F.col("status") == REFUNDED
     return (
         week_rows.where(F.col("customer_id").isNotNull())
-        .groupBy("period_id", "customer_id", "item_id", "city_id")
+        .groupBy("period_id", "customer_id", "item_id", "city_id", *carry)
         .agg(
             F.count_if(shipped).alias("shipped_rows"),
             F.sum(F.when(shipped, F.col("payment_amount"))).alias("shipped_amount"),
@@ -105,7 +107,12 @@ def segment_sums(week_rows: DataFrame) -> DataFrame:
     A group with no row of a segment has 0 rows for it; its money and units
     are NULL when the segment is absent or sums only NULLs.
     """
-    return _segment_sums(with_customer_totals(customer_item_totals(week_rows)))
+    return sums_of_totals(customer_item_totals(week_rows))
+
+
+def sums_of_totals(totals: DataFrame) -> DataFrame:
+    """As :func:`segment_sums`, from totals by period, customer, item and city."""
+    return _segment_sums(with_customer_totals(totals))
 
 
 def segment_measures(sums: DataFrame) -> DataFrame:

@@ -27,8 +27,14 @@ def day_rows(rows: DataFrame, ds: date, extract: str) -> DataFrame:
 
 
 def range_rows(rows: DataFrame, start: date, end: date) -> DataFrame:
-    """Rows of the files whose name date lies in ``[start, end]``."""
-    return rows.where(file_business_date(F.col("source_file")).between(start, end))
+    """Rows of the files whose name date lies in ``[start, end]``.
+
+    The files' names are looked up first, in one pass over the path column alone. As exact
+    names they reach the scan of the other columns, which skips the rest of the log.
+    """
+    dated = rows.select("source_file").where(file_business_date(F.col("source_file")).between(start, end))
+    names = [r[0] for r in dated.distinct().collect()]
+    return rows.where(F.col("source_file").isin(names))
 
 
 def history_rows(rows: DataFrame) -> DataFrame:
@@ -39,8 +45,3 @@ def history_rows(rows: DataFrame) -> DataFrame:
 def increment_rows(rows: DataFrame) -> DataFrame:
     """Rows of the daily increment files, landed under ``increments/``."""
     return rows.where(F.col("source_file").startswith("increments/"))
-
-
-def distinct_lines(rows: DataFrame) -> DataFrame:
-    """One row per (file, line): a file delivered twice counts once."""
-    return rows.dropDuplicates(["source_file", "line_no"])

@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll import schemas
+from tillroll.config import HISTORY_BATCH
 from tillroll.functions.dates import file_business_date
-from tillroll.plans import facts, retention, staging
+from tillroll.plans import facts, retention, retention_totals, staging
 from tillroll.sinks.tables import Warehouse, append, ensure_table
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -69,6 +70,28 @@ def stage_orders_handler(wh: Warehouse) -> BatchHandler:
     return handle
 
 
+def retention_handler(wh: Warehouse) -> BatchHandler:
+    """Stage each batch and bring the mart up to date from stored totals of its file dates."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        bwh = wh.using(batch.sparkSession)
+        staging.stage_order_rows(bwh, batch)
+        retention_totals.update_dates(bwh, _file_dates(batch))
+
+    return handle
+
+
+def _file_dates(batch: DataFrame) -> list[date]:
+    day = F.coalesce(file_business_date(F.col("source_file")), F.lit(HISTORY_BATCH))
+    return [r[0] for r in batch.select(day).distinct().collect()]
+
+
+def _days_before(wh: Warehouse, batch: DataFrame) -> list[date | None]:
+    """The order days that earlier versions of the batch's files have in staging."""
+    staged = wh.read(staging.staged_orders_table(wh)).where(F.col("batch_date").isin(_file_dates(batch)))
+    return _touched_days(staged.join(batch.select("source_file").distinct(), "source_file", "left_semi"))
+
+
 def fact_handler(wh: Warehouse, refresh_weeks: bool = False) -> BatchHandler:
     """Stage each batch, then rebuild the fact days (and optionally mart weeks) it touches.
 
@@ -78,8 +101,9 @@ def fact_handler(wh: Warehouse, refresh_weeks: bool = False) -> BatchHandler:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         bwh = wh.using(batch.sparkSession)
+        before = _days_before(bwh, batch)
         staging.stage_order_rows(bwh, batch)
-        days = _touched_days(batch)
+        days = list({*before, *_touched_days(batch)})
         facts.rebuild_fact_days(bwh, days)
         if refresh_weeks:
             weeks = {d.isocalendar()[1] for d in days if d is not None}
