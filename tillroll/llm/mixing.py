@@ -22,10 +22,10 @@ from __future__ import annotations
 import math
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import ranked, stored
+from tillroll.llm.common import stored
 
 MAX_COPIES = 3
 WEIGHTS = (1, 2, 3)
@@ -123,7 +123,7 @@ def _mixed(rows: DataFrame, sized: DataFrame, carry: list[str]) -> DataFrame:
         "source_no int, source_name string, source_size bigint, target double",
     )
     same = F.col("source").eqNullSafe(F.col("source_name"))
-    numbered = sized.join(sources, same).select("size", "source_no")
+    numbered = sized.join(sources, same).select("doc_id", "size", "source_no")
     means = sized.groupBy("source").agg(F.avg("size").alias("mean"))
     means = sources.join(means, F.col("source").eqNullSafe(F.col("source_name")))
     histogram = stored(
@@ -148,9 +148,24 @@ def _mixed(rows: DataFrame, sized: DataFrame, carry: list[str]) -> DataFrame:
     extra = (F.col("number") < F.col("copies") % F.col("n")).cast("bigint")
     # The driver has made this table of the sources, so it is small enough to send.
     numbers = rows.join(F.broadcast(sources), same).drop("source", "source_name")
-    return (
-        ranked(numbers, ["source_no", "size"], ["doc_id"], "number")
+    # Documents of one source and size are dealt over salts. The small tables know where each
+    # salt's numbers start, so the documents themselves move once.
+    salt = F.pmod(F.xxhash64("doc_id"), F.lit(8 * int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    group = ["source_no", "size", "salt"]
+    before = Window.partitionBy("source_no", "size").orderBy("salt").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        numbered.withColumn("salt", salt)
+        .groupBy(*group)
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .withColumn("start", F.coalesce(F.sum("rows").over(before), F.lit(0)))
         .join(copies, ["source_no", "size"])
+    )
+    at = F.row_number().over(Window.partitionBy(*group).orderBy("doc_id")) - 1
+    return (
+        numbers.withColumn("salt", salt)
+        .withColumn("at", at)
+        .join(starts, group)
+        .withColumn("number", F.col("start") + F.col("at"))
         .select(*carry, "size", "source_size", "target", (each + extra).alias("copies"))
         .withColumn("taken", F.col("copies") * F.col("size"))
     )
