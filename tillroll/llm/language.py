@@ -240,9 +240,9 @@ def training_words(docs: DataFrame) -> dict[str, Counter]:
     order = F.xxhash64(own, F.lit("language sample"))
     sample = usable.where(F.pmod(order, F.lit(1_000_000)) < share * 1_000_000)
     # Long texts are cut down to their sampled words before they are ranked or leave their task.
-    texts = sample.select("doc_id", "lang", "text")
+    texts = sample.select("doc_id", "lang", "text", order.alias("drawn"))
     sample = map_texts(texts, {"words": "string"}, lambda found: [[sampled_words(t) for t in found]])
-    by_hash = Window.partitionBy("lang").orderBy(order, "doc_id")
+    by_hash = Window.partitionBy("lang").orderBy("drawn", "doc_id")
     chosen = sample.withColumn("at", F.row_number().over(by_hash)).where(F.col("at") <= TRAINING_DOCS)
     words: dict[str, Counter] = {}
     for lang, found in chosen.select("lang", "words").toLocalIterator():
