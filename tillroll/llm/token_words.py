@@ -4,31 +4,26 @@ The vocabulary drops white space and never joins tokens across it, so the ids
 of a text are the ids of its words in a row. Words repeat a lot; a worker keeps
 the ids of those it has met.
 
-Most new words are Latin letters with at most one closing mark. The vocabulary keeps
-the letters in one piece and the mark apart, so such words go straight to its model,
-in the spelling that its normaliser and pre-tokeniser give each letter. That takes a
-third of the time of the whole tokenizer, which all other words go through.
+Most new words are Latin letters, perhaps with punctuation after them. The vocabulary
+keeps the letters in one piece and the punctuation in another, so such words go straight
+to its model, in the spelling that its normaliser and pre-tokeniser give each letter. That
+takes a third of the time of the whole tokenizer, which all other words go through. Among
+those are the vocabulary's own special tokens, which get their ids wherever a text holds them.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import string
 from array import array
 from functools import lru_cache
 
-import numpy as np
 from tokenizers import Tokenizer
 
 # Words after which a worker forgets those it hasn't met lately; this bounds its memory.
 CACHED_WORDS = 250_000
-# Words that are encoded at a time; their encodings take far more room than their ids.
-BATCH_WORDS = 1000
-# Stands between words that are encoded as one text. In a byte-level vocabulary this
-# control character has an id of its own, which no other character gives.
-SEPARATOR = "\x7f"
 LATIN = [c for c in map(chr, range(0x250)) if c.isalpha()]
-CLOSING_MARKS = ".,;:!?"
 
 
 def letter_spellings(tokenizer: Tokenizer) -> dict[str, str]:
@@ -50,58 +45,35 @@ class WordIds(dict):
         # Spark already runs a task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(vocabulary)
-        self.tokenizer.encode_special_tokens = True
-        (self.separator,) = self.tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
-        self.model = self.tokenizer.model
+        self.tokenize = self.tokenizer.model.tokenize
         letters = letter_spellings(self.tokenizer)
         self.spelling = str.maketrans(letters)
-        self.plain = re.compile(f"([{''.join(letters)}]+)([{CLOSING_MARKS}]?)")
-        self.marks = dict(zip(CLOSING_MARKS, self._ids([*CLOSING_MARKS]), strict=True)) | {"": array("I")}
+        self.plain = re.compile(f"([{''.join(letters)}]+)([{re.escape(string.punctuation)}]*)").fullmatch
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as bytes."""
-        split = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self) > CACHED_WORDS:
             self.older = dict(self)
-            dict.clear(self)
-        new = []
-        for word in set().union(*split):
-            if word not in self:
-                # A word that is met again stays when the others are forgotten.
-                known = self.older.get(word) or self._plain_ids(word)
-                if known is None:
-                    new.append(word)
-                else:
-                    self[word] = known
-        for at in range(0, len(new), BATCH_WORDS):
-            self._learn(new[at : at + BATCH_WORDS])
-        return [b"".join(map(self.__getitem__, part)) for part in split]
-
-    def _plain_ids(self, word: str) -> bytes | None:
-        """The ids of a word of Latin letters and at most one closing mark."""
-        found = self.plain.fullmatch(word)
-        if not found:
-            return None
-        tokens = self.model.tokenize(found[1].translate(self.spelling))
-        return (array("I", [t.id for t in tokens]) + self.marks[found[2]]).tobytes()
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode other words: as one text, which is faster, unless one holds the separator."""
-        text = f" {SEPARATOR} ".join(words)
-        if text.count(SEPARATOR) >= len(words):
-            for word, coded in zip(words, self._ids(words), strict=True):
-                self[word] = coded.tobytes()
-            return
-        (ids,) = self._ids([text])
-        ends = [*np.flatnonzero(np.frombuffer(ids, "<u4") == self.separator).tolist(), len(ids)]
-        coded, start = ids.tobytes(), 0
-        for word, end in zip(words, ends, strict=True):
-            self[word] = coded[4 * start : 4 * end]
-            start = end + 1
-
-    def _ids(self, texts: list[str]) -> list[array]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", coded.ids) for coded in found]
+            super().clear()
+        return [b"".join(map(self.__getitem__, t.replace("\n", " ").split(" "))) for t in texts]
+
+    def __missing__(self, word: str) -> bytes:
+        # A word that is met again stays when the others are forgotten.
+        found = self.older.get(word)
+        if found is None:
+            if plain := self.plain(word):
+                letters, marks = plain.groups()
+                found = array("I", [t.id for t in self.tokenize(letters.translate(self.spelling))]).tobytes()
+                if marks:
+                    found += self[marks]
+            else:
+                found = self._whole(word)
+        self[word] = found
+        return found
+
+    def _whole(self, word: str) -> bytes:
+        """The ids that the whole tokenizer gives."""
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
     def clear(self) -> None:
         """Forget all words."""
