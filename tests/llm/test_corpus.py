@@ -201,7 +201,9 @@ def test_packed_sequences_have_no_overlaps(odd, none, vocabulary):
     assert packing.pack(none, vocabulary).count() == 0
 
 
-def test_packed_sequences_hold_the_tokens_of_every_text(odd, vocabulary):
+@pytest.mark.parametrize("broadcast", [0, packing.BROADCAST_COUNTS])
+def test_packed_sequences_hold_the_tokens_of_every_text(odd, vocabulary, monkeypatch, broadcast):
+    monkeypatch.setattr(packing, "BROADCAST_COUNTS", broadcast)
     tokenizer, want = Tokenizer.from_file(vocabulary), Counter()
     for r in odd.collect():
         ids = np.array([*tokenizer.encode(r["text"] or "", add_special_tokens=False).ids, 1], "<u4")
@@ -233,10 +235,10 @@ def test_token_files_round_trip(odd, none, vocabulary):
 
 def test_word_ids_equal_those_of_whole_texts(vocabulary):
     texts = ["", "a\x7fb c", "\x7f \x7f", "it's 'S 12a3 ..!?", "é e\u0301 \u0301", "<|endoftext|> a\0b", "\t\x85 "]
-    # Every Latin letter, next to others and to closing marks.
+    texts += ["a<|endoftext|>b<|startoftext|>.", "end...' word).\" x's"]
+    # Every Latin letter, next to others and to punctuation.
     texts += [f"{c} a{c}B. {c}, {c}.. İ{c}! '{c}" for c in map(chr, range(0x21, 0x250))]
     tokenizer = Tokenizer.from_file(vocabulary)
-    tokenizer.encode_special_tokens = True
     want = [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
     for part in (texts, texts[3:]):
         got = token_words.WordIds(vocabulary).encode(part)

@@ -1,4 +1,4 @@
-"""Helpers that the corpus jobs share: stored tables, text maps and row ranks."""
+"""Helpers that the corpus jobs share: stored tables and text maps."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -120,34 +120,3 @@ def map_texts(
 def held_out(doc_id: str = "doc_id") -> F.Column:
     """Whether a document belongs to the quarter that no model learns from."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))
-
-
-def ranked(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number the rows of each ``keys`` value 0, 1, 2, ... in column ``name``.
-
-    A key may hold most of the rows. Its rows are dealt over many salts by a
-    hash of ``order``; each salt numbers its own rows, and running totals over
-    the salts give each its first number.
-    """
-    salts = 8 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*order), F.lit(salts)).cast("int"))
-    before = Window.partitionBy(*keys).orderBy("_salt").rowsBetween(Window.unboundedPreceding, -1)
-    first = (
-        salted.groupBy(*keys, "_salt")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .select(
-            *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
-            F.col("_salt").alias("_s"),
-            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_first"),
-        )
-    )
-    own = Window.partitionBy(*keys, "_salt").orderBy(*order)
-    same = F.col("_salt") == F.col("_s")
-    for i, k in enumerate(keys):
-        same &= F.col(k).eqNullSafe(F.col(f"_k{i}"))
-    return (
-        salted.withColumn("_row", F.row_number().over(own) - 1)
-        .join(first, same)
-        .withColumn(name, (F.col("_first") + F.col("_row")).cast("bigint"))
-        .select(*df.columns, name)
-    )

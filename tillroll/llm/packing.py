@@ -10,8 +10,9 @@ from a histogram with at most ``SEQUENCE_TOKENS`` entries, whatever the corpus s
 3. The actual pieces take the places of the rounded ones.
 4. What remains, above all the small pieces, goes best-fit into the gaps.
 
-Spark then numbers the pieces of each length, looks every piece's place up, and brings
-the token ids of each sequence together in their order.
+Every task numbers its own pieces of each length as it cuts them. With running totals over
+the tasks, these numbers say each piece's place, and one shuffle brings the token ids of a
+sequence together in their order.
 
 A document is its token ids and an end id. Only documents longer than a sequence are
 cut. NULL texts are empty and have just the end id. Repeated documents are packed as
@@ -20,23 +21,26 @@ often as they occur; no documents give no pieces.
 
 from __future__ import annotations
 
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import SLICE_ROWS, arrow_columns, ranked, releasing, stored
+from tillroll.llm.common import SLICE_ROWS, arrow_columns, releasing, stored
 from tillroll.llm.token_words import word_ids
 
 SEQUENCE_TOKENS = 4096
 # Pieces above this share of a sequence are planned by configurations.
 LARGE_SHARE = 1 / 8
 GROUPS = 24
+# Counts by task and length that are broadcast (about 100 bytes each); more of them are shuffled.
+BROADCAST_COUNTS = 500_000
 
-PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary, task int, nth bigint"
 
 
 def planes(ids: bytes) -> bytes:
@@ -54,10 +58,14 @@ def from_planes(coded: bytes) -> bytes:
 
 
 def cut_pieces(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
-    """Each document's pieces: where they start, how long they are, and the planes of their ids."""
+    """Each document's pieces: where they start, how long they are, and the planes of their ids.
+
+    ``nth`` counts the earlier pieces of the same length in the same ``task``.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end, step = end_id.to_bytes(4, "little"), 4 * SEQUENCE_TOKENS
+        task, seen = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             for at in range(0, batch.num_rows, SLICE_ROWS):
                 part = batch.slice(at, SLICE_ROWS)
@@ -72,7 +80,13 @@ def cut_pieces(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
                 ]
                 kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
                 columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids"])
+                nth = []
+                for _, _, _, length, _ in rows:
+                    nth.append(seen[length])
+                    seen[length] += 1
+                columns += [pa.array([task] * len(rows), pa.int32()), pa.array(nth, pa.int64())]
+                names = ["doc_id", "piece", "start", "length", "ids", "task", "nth"]
+                yield pa.RecordBatch.from_arrays(columns, names)
 
     return docs.select("doc_id", "text").mapInArrow(releasing(cut, lambda: word_ids(vocabulary).clear()), PIECES)
 
@@ -235,21 +249,21 @@ def pack(docs: DataFrame, vocabulary: str, end_id: int = 1) -> DataFrame:
     ``ids`` holds little-endian unsigned 32-bit integers. The pieces of a sequence are in
     one partition, in a row and in order, so their ids joined are the sequence.
     """
-    cut = cut_pieces(docs, vocabulary, end_id).withColumn("row", F.monotonically_increasing_id())
-    pieces = stored(cut, "pieces")
-    histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
+    pieces = stored(cut_pieces(docs, vocabulary, end_id), "pieces")
+    counts = stored(pieces.groupBy("task", "length").agg(F.count(F.lit(1)).alias("n")), "piece-counts")
+    histogram = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     keys, rows = places(make_plan(histogram))
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            length, number = batch["length"].to_numpy(), batch["number"].to_numpy()
-            at = np.searchsorted(keys, (length << 40) + number, "right") - 1
-            sequence, each, offset = rows[at].T
-            into = number - (keys[at] & ((1 << 40) - 1))
-            yield pa.RecordBatch.from_arrays(
-                [batch["row"], pa.array(sequence + into // each), pa.array(offset + into % each * length)],
-                ["row", "sequence_id", "offset"],
-            )
+    @F.arrow_udf("sequence_id bigint, offset bigint")
+    def place(length: pa.Array, number: pa.Array) -> pa.Array:
+        length, number = length.to_numpy(), number.to_numpy()
+        at = np.searchsorted(keys, (length << 40) + number, "right") - 1
+        sequence, each, offset = rows[at].T
+        into = number - (keys[at] & ((1 << 40) - 1))
+        return pa.StructArray.from_arrays(
+            [pa.array(sequence + into // each), pa.array(offset + into % each * length)],
+            ["sequence_id", "offset"],
+        )
 
     def restore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -257,10 +271,11 @@ def pack(docs: DataFrame, vocabulary: str, end_id: int = 1) -> DataFrame:
                 part = batch.slice(at, SLICE_ROWS)
                 yield arrow_columns(part, {"ids": "binary"}, [[from_planes(c.as_py()) for c in part["ids"]]], "ids")
 
-    # The ids are left out here, so that only the join and the last step move them.
-    numbered = ranked(pieces.select("row", "length"), ["length"], ["row"], "number")
-    placed = numbered.mapInArrow(place, "row bigint, sequence_id bigint, offset bigint")
-    filled = pieces.join(placed, "row").drop("row")
+    before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    first = counts.select("task", "length", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
+    if counts.count() <= BROADCAST_COUNTS:
+        first = F.broadcast(first)
+    placed = pieces.join(first, ["task", "length"]).withColumn("place", place("length", F.col("first") + F.col("nth")))
+    filled = placed.select("doc_id", "piece", "start", "length", "place.*", "ids")
     ordered = filled.repartition("sequence_id").sortWithinPartitions("sequence_id", "offset")
-    names = ["doc_id", "piece", "start", "length", "sequence_id", "offset", "ids"]
-    return ordered.select(names).mapInArrow(releasing(restore), ordered.select(names).schema)
+    return ordered.mapInArrow(releasing(restore), ordered.schema)
