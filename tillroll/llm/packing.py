@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.common import SLICE_ROWS, arrow_columns, releasing, stored
-from tillroll.llm.token_words import word_ids
+from tillroll.llm.token_words import from_planes, planes, word_ids
 
 SEQUENCE_TOKENS = 4096
 # Pieces above this share of a sequence are planned by configurations.
@@ -43,20 +43,6 @@ BROADCAST_COUNTS = 500_000
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary, task int, nth bigint"
 
 
-def planes(ids: bytes) -> bytes:
-    """The first bytes of all ids, then the second ones, and so on.
-
-    The high bytes are mostly zero. In a row they take next to no room once compressed,
-    which halves what the pieces need on disk.
-    """
-    return np.frombuffer(ids, np.uint8).reshape(-1, 4).T.tobytes()
-
-
-def from_planes(coded: bytes) -> bytes:
-    """The ids that :func:`planes` has taken apart."""
-    return np.frombuffer(coded, np.uint8).reshape(4, -1).T.tobytes()
-
-
 def cut_pieces(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
     """Each document's pieces: where they start, how long they are, and the planes of their ids.
 

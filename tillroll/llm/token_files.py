@@ -1,6 +1,6 @@
 """Token files: frequency-ranked ids in a byte-aligned code with separate control bytes.
 
-A first pass stores the token ids of every document, which are then counted. Ids are
+A first pass stores the token ids of every document and how often each occurs. Ids are
 replaced by their frequency rank, so that frequent tokens have small numbers. Numbers are stored in
 one to four bytes each; two bits per number, four numbers to a control byte, say
 how many. Control bytes and data bytes lie apart, so a reader looks the lengths of
@@ -26,8 +26,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import map_texts, releasing, scratch_path, stored
-from tillroll.llm.token_words import word_ids
+from tillroll.llm.common import SLICE_ROWS, releasing, scratch_path, stored
+from tillroll.llm.token_words import from_planes, planes, word_ids
 
 # Token ids that one row of the blocks table holds, unless a document alone has more.
 BLOCK_TOKENS = 1 << 20
@@ -61,41 +61,42 @@ def decode(control: bytes, data: bytes, n: int) -> np.ndarray:
     return out.view("<u4").reshape(-1)
 
 
-def coded_ids(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
-    """``doc_id``, ``length``, ``control`` and ``data``: each document's coded ids, the end id last."""
-    end = end_id.to_bytes(4, "little")
-
-    def code(texts: list[str]) -> tuple[list[int], list[bytes], list[bytes]]:
-        found = [np.frombuffer(ids + end, "<u4") for ids in word_ids(vocabulary).encode(texts)]
-        control, data = zip(*map(encode, found), strict=True)
-        return [len(ids) for ids in found], list(control), list(data)
-
-    fields = {"length": "bigint", "control": "binary", "data": "binary"}
-    return map_texts(
-        docs.select("doc_id", "text"), fields, code, clear=lambda: word_ids(vocabulary).clear()
-    )
+def token_ids(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
+    """``doc_id`` and the planes of each document's ``ids``, the end id last.
 
+    Each task adds a row of its own, which has no ``ids`` but ``counts``: how often each id occurs.
+    """
+    end = end_id.to_bytes(4, "little")
+    fields = [("doc_id", pa.int64()), ("ids", pa.binary()), ("counts", pa.list_(pa.int64()))]
 
-def token_ranks(coded: DataFrame) -> DataFrame:
-    """``token_id`` and ``rank`` of every id in the coded documents, the most frequent first."""
+    def rows(*columns: list) -> pa.RecordBatch:
+        arrays = [pa.array(c, kind) for c, (_, kind) in zip(columns, fields, strict=True)]
+        return pa.RecordBatch.from_arrays(arrays, [name for name, _ in fields])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in _decoded(batch):
-                found = np.bincount(ids, minlength=len(counts))
-                found[: len(counts)] += counts
-                counts = found
-        seen = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(seen, pa.int64()), pa.array(counts[seen], pa.int64())], ["token_id", "n"]
-        )
+            for at in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(at, SLICE_ROWS)
+                found = [ids + end for ids in word_ids(vocabulary).encode([t or "" for t in part["text"].to_pylist()])]
+                new = np.bincount(np.frombuffer(b"".join(found), "<u4"), minlength=len(counts))
+                new[: len(counts)] += counts
+                counts = new
+                yield rows(part["doc_id"].to_pylist(), [planes(ids) for ids in found], [None] * len(found))
+        yield rows([None], [None], [counts])
+
+    return docs.select("doc_id", "text").mapInArrow(
+        releasing(code, lambda: word_ids(vocabulary).clear()), "doc_id bigint, ids binary, counts array<bigint>"
+    )
+
 
+def token_ranks(documents: DataFrame) -> DataFrame:
+    """``token_id`` and ``rank`` of every id in the result of :func:`token_ids`, the most frequent first."""
     # The vocabulary bounds the rows of this table, and so the size of the window.
     return (
-        coded.select("length", "control", "data")
-        .mapInArrow(releasing(count), "token_id bigint, n bigint")
-        .groupBy("token_id")
+        documents.select(F.posexplode("counts").alias("token_id", "n"))
+        .where("n > 0")
+        .groupBy(F.col("token_id").cast("bigint").alias("token_id"))
         .agg(F.sum("n").alias("n"))
         .select(
             "token_id",
@@ -104,16 +105,10 @@ def token_ranks(coded: DataFrame) -> DataFrame:
     )
 
 
-def _decoded(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-    """The numbers of each row of coded documents."""
-    for n, control, data in zip(batch["length"], batch["control"], batch["data"], strict=True):
-        yield decode(control.as_py(), data.as_py(), n.as_py())
-
-
 def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int) -> None:
     """Write the tokens of all ``docs``, each document closed by ``end_id``, under ``path``."""
     spark = docs.sparkSession
-    documents = stored(coded_ids(docs, vocabulary, end_id), "token-ids")
+    documents = stored(token_ids(docs, vocabulary, end_id), "token-ids")
     token_ranks(documents).coalesce(1).write.parquet(f"{path}/ranks")
     by_rank = _ids_by_rank(spark, path)
     rank = np.zeros(int(by_rank.max(initial=0)) + 1, np.uint32)
@@ -135,7 +130,8 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int) -> No
             )
 
         for batch in batches:
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), _decoded(batch), strict=True):
+            for doc_id, coded in zip(batch["doc_id"].to_pylist(), batch["ids"], strict=True):
+                ids = np.frombuffer(from_planes(coded.as_py()), "<u4")
                 if parts and size + len(ids) > BLOCK_TOKENS:
                     yield row()
                     doc_ids, parts, size, block = [], [], 0, block + 1
@@ -145,7 +141,8 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int) -> No
         if parts:
             yield row()
 
-    ordered = documents.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    texts = documents.where("ids IS NOT NULL").select("doc_id", "ids")
+    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(releasing(blocks), BLOCKS).write.parquet(f"{path}/blocks")
 
 

@@ -19,6 +19,7 @@ import string
 from array import array
 from functools import lru_cache
 
+import numpy as np
 from tokenizers import Tokenizer
 
 # Words after which a worker forgets those it hasn't met lately; this bounds its memory.
@@ -81,6 +82,20 @@ class WordIds(dict):
         super().clear()
 
 
+def planes(ids: bytes) -> bytes:
+    """The first bytes of all ids, then the second ones, and so on.
+
+    The high bytes are mostly zero. In a row they take next to no room once compressed,
+    which halves what stored ids need on disk.
+    """
+    return np.frombuffer(ids, np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def from_planes(coded: bytes) -> bytes:
+    """The ids that :func:`planes` has taken apart."""
+    return np.frombuffer(coded, np.uint8).reshape(4, -1).T.tobytes()
+
+
 @lru_cache(maxsize=1)
 def word_ids(vocabulary: str) -> WordIds:
     """The worker's encoder for the vocabulary file at this path."""
