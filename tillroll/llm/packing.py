@@ -208,10 +208,10 @@ def make_plan(histogram: dict[int, int], room: int = SEQUENCE_TOKENS) -> Plan:
     return plan
 
 
-def places(plan: Plan) -> tuple[np.ndarray, np.ndarray]:
+def places(plan: Plan) -> list[tuple[int, int, int, int, int, int]]:
     """Where the pieces of each length go, by ranges of their numbers.
 
-    The keys are ``(length << 40) + first number``, sorted; the rows hold the first
+    Each range is its length, its first number and the one after its last, the first
     sequence, the pieces per sequence, and the first offset.
     """
     following: dict[int, int] = {}
@@ -221,12 +221,11 @@ def places(plan: Plan) -> tuple[np.ndarray, np.ndarray]:
             at = 0
             for length, each in contents:
                 first = following.get(length, 0)
-                found.append(((length << 40) + first, sequence, each, at))
                 following[length] = first + count * each
+                found.append((length, first, following[length], sequence, each, at))
                 at += length * each
             sequence += count
-    table = np.array(sorted(found), np.int64).reshape(-1, 4)
-    return table[:, 0], table[:, 1:]
+    return found
 
 
 def pack(docs: DataFrame, vocabulary: str, end_id: int = 1) -> DataFrame:
@@ -238,18 +237,11 @@ def pack(docs: DataFrame, vocabulary: str, end_id: int = 1) -> DataFrame:
     pieces = stored(cut_pieces(docs, vocabulary, end_id), "pieces")
     counts = stored(pieces.groupBy("task", "length").agg(F.count(F.lit(1)).alias("n")), "piece-counts")
     histogram = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
-    keys, rows = places(make_plan(histogram))
-
-    @F.arrow_udf("sequence_id bigint, offset bigint")
-    def place(length: pa.Array, number: pa.Array) -> pa.Array:
-        length, number = length.to_numpy(), number.to_numpy()
-        at = np.searchsorted(keys, (length << 40) + number, "right") - 1
-        sequence, each, offset = rows[at].T
-        into = number - (keys[at] & ((1 << 40) - 1))
-        return pa.StructArray.from_arrays(
-            [pa.array(sequence + into // each), pa.array(offset + into % each * length)],
-            ["sequence_id", "offset"],
-        )
+    # The plan's size depends on the sequence length, not on the corpus.
+    ranges = docs.sparkSession.createDataFrame(
+        places(make_plan(histogram)),
+        "size bigint, low bigint, high bigint, sequence bigint, each bigint, at bigint",
+    )
 
     def restore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -258,10 +250,24 @@ def pack(docs: DataFrame, vocabulary: str, end_id: int = 1) -> DataFrame:
                 yield arrow_columns(part, {"ids": "binary"}, [[from_planes(c.as_py()) for c in part["ids"]]], "ids")
 
     before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    first = counts.select("task", "length", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
+    first = F.coalesce(F.sum("n").over(before), F.lit(0))
+    # The ranges that each task's pieces of a length fall into: nearly always one.
+    own = counts.withColumn("first", first).join(
+        F.broadcast(ranges), (F.col("length") == F.col("size")) & F.expr("first < high AND first + n > low")
+    )
+    targets = own.drop("size", "n")
     if counts.count() <= BROADCAST_COUNTS:
-        first = F.broadcast(first)
-    placed = pieces.join(first, ["task", "length"]).withColumn("place", place("length", F.col("first") + F.col("nth")))
-    filled = placed.select("doc_id", "piece", "start", "length", "place.*", "ids")
+        targets = F.broadcast(targets)
+    filled = (
+        pieces.join(targets, ["task", "length"])
+        .where("first + nth >= low AND first + nth < high")
+        .withColumn("into", F.expr("first + nth - low"))
+        .select(
+            *["doc_id", "piece", "start", "length"],
+            F.expr("sequence + into DIV each").alias("sequence_id"),
+            F.expr("at + into % each * length").alias("offset"),
+            "ids",
+        )
+    )
     ordered = filled.repartition("sequence_id").sortWithinPartitions("sequence_id", "offset")
     return ordered.mapInArrow(releasing(restore), ordered.schema)
