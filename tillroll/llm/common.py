@@ -47,7 +47,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     and sees the same rows however often it reads them.
     """
     path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

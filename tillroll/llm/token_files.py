@@ -143,7 +143,7 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int) -> No
 
     texts = documents.where("ids IS NOT NULL").select("doc_id", "ids")
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(releasing(blocks), BLOCKS).write.parquet(f"{path}/blocks")
+    ordered.mapInArrow(releasing(blocks), BLOCKS).write.parquet(f"{path}/blocks", compression="zstd")
 
 
 def _ids_by_rank(spark: SparkSession, path: str) -> np.ndarray:
