@@ -37,7 +37,7 @@ SEQUENCE_TOKENS = 4096
 # Pieces above this share of a sequence are planned by configurations.
 LARGE_SHARE = 1 / 8
 GROUPS = 24
-# Counts by task and length that are broadcast (about 100 bytes each); more of them are shuffled.
+# Counts by task and length that are broadcast (about 200 bytes each); more of them are shuffled.
 BROADCAST_COUNTS = 500_000
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary, task int, nth bigint"
