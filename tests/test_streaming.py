@@ -71,3 +71,25 @@ def test_a_stopped_refresh_is_made_up_for(spark, monkeypatch):
     handle(later, 1)
     # The first version's week has no rows any more.
     assert [r["period_id"] for r in retention.read_mart(wh).collect()] == [22]
+
+
+def test_a_limit_in_bytes_decides_how_many_files_a_batch_takes(spark):
+    landing = tempfile.mkdtemp(prefix="run-")
+    rows = order_rows(spark, GOLDEN_WEEK[:3], "increments/a/20220506_user_order_log.csv")
+    for _ in range(3):
+        rows.coalesce(1).write.mode("append").parquet(landing)
+    for limit, want in ((1, [3, 3, 3]), (1 << 30, [9])):
+        sizes = []
+        stream = ingest.file_stream(spark, landing, rows.schema, max_bytes_per_trigger=limit)
+        ingest.run_available(stream, lambda batch, _, sizes=sizes: sizes.append(batch.count()), tempfile.mkdtemp(prefix="run-"))
+        assert sizes == want
+
+
+def test_staging_keeps_rows_in_between_as_compressed_tables(spark, monkeypatch):
+    # Checkpoints hold whole rows uncompressed, several times the size of a table.
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", lambda *_, **__: pytest.fail("an uncompressed copy"))
+    wh = Warehouse.fresh(spark, "t")
+    rows = order_rows(spark, GOLDEN_WEEK, "increments/a/20220506_user_order_log.csv")
+    for _ in range(2):
+        staging.stage_order_rows(wh, rows)
+    assert _staged_rows(wh.read(staging.staged_orders_table(wh))) == _staged_rows(staging.staged_orders(rows))

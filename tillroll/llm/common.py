@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -10,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.sinks.tables import shared_root
+from tillroll.sinks.tables import stored
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -35,22 +34,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path under the folder that driver and executors share."""
-    return f"{shared_root(spark)}/tillroll-{label}-{uuid.uuid4().hex[:12]}"
-
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written to the shared folder and read back.
-
-    This cuts the lineage: what follows reads files that outlive any executor,
-    and sees the same rows however often it reads them.
-    """
-    path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path, compression="zstd")
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def broadcast_if_small(df: DataFrame, label: str) -> DataFrame:
     """``df`` with a broadcast hint if its counted rows allow it, else as it is."""
     table = stored(df, label)

@@ -26,8 +26,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import SLICE_ROWS, releasing, scratch_path, stored
+from tillroll.llm.common import SLICE_ROWS, releasing, stored
 from tillroll.llm.token_words import from_planes, planes, word_ids
+from tillroll.sinks.tables import scratch_path
 
 # Token ids that one row of the blocks table holds, unless a document alone has more.
 BLOCK_TOKENS = 1 << 20

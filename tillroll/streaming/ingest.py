@@ -36,12 +36,19 @@ def file_stream(
     schema: T.StructType,
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
     **options: str,
 ) -> DataFrame:
-    """A stream of the rows of files landing under ``landing_dir``."""
+    """A stream of the rows of files landing under ``landing_dir``.
+
+    A micro-batch takes at most so many files or bytes; only one of the two may be given.
+    Every batch has its fixed cost, so a limit in bytes suits folders with many small files.
+    """
     reader = spark.readStream.format(fmt).schema(schema).options(**options)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.load(landing_dir)
 
 
