@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from tillroll.operators.segments import customer_item_totals, retention_layout, sums_of_totals
 from tillroll.plans import facts, retention, staging
-from tillroll.sinks.tables import Warehouse, append, ensure_table, switch_partitions
+from tillroll.sinks.tables import Warehouse, append, ensure_table, stored, switch_partitions
 
 _KEYS = ["period_id", "customer_id", "item_id", "city_id"]
 
@@ -46,13 +46,13 @@ def _weeks(totals: DataFrame) -> set[int]:
 def update_dates(wh: Warehouse, dates: Iterable[date]) -> None:
     """Take over the orders staged for these file dates, and refresh the weeks that change."""
     dates = list(dates)
-    fresh = date_totals(wh, dates).checkpoint(eager=True)
+    fresh = stored(date_totals(wh, dates), "date-totals")
     table = wh.mrt("retention_totals")
     ensure_table(wh.spark, table, T.StructType([f for f in fresh.schema if f.name != "batch_date"]), ("batch_date date",))
-    stored = wh.read(table).where(F.col("batch_date").isin(dates))
+    earlier = wh.read(table).where(F.col("batch_date").isin(dates))
     due, done = _table(wh, "retention_weeks_due", "change string, week int"), _table(wh, "retention_weeks_done", "change string")
     change = uuid.uuid4().hex
-    noted = [(change, week) for week in sorted(_weeks(fresh) | _weeks(stored))]
+    noted = [(change, week) for week in sorted(_weeks(fresh) | _weeks(earlier))]
     append(wh.spark.createDataFrame(noted, "change string, week int"), due)
     switch_partitions(wh, fresh, table, dates)
     open_changes = wh.read(due).join(wh.read(done), "change", "left_anti").collect()
@@ -63,7 +63,7 @@ def update_dates(wh: Warehouse, dates: Iterable[date]) -> None:
 def refresh_from_totals(wh: Warehouse, weeks: Iterable[int]) -> None:
     """Replace these weeks of the mart by what the stored totals add up to."""
     weeks = sorted(weeks)
-    stored = wh.read(wh.mrt("retention_totals")).where(F.col("period_id").isin(weeks))
-    measures = [c for c in stored.columns if c not in (*_KEYS, "batch_date")]
-    summed = stored.groupBy(*_KEYS).agg(*[F.sum(m).alias(m) for m in measures])
+    totals = wh.read(wh.mrt("retention_totals")).where(F.col("period_id").isin(weeks))
+    measures = [c for c in totals.columns if c not in (*_KEYS, "batch_date")]
+    summed = totals.groupBy(*_KEYS).agg(*[F.sum(m).alias(m) for m in measures])
     switch_partitions(wh, retention_layout(sums_of_totals(summed)), retention.mart_table(wh), weeks)
