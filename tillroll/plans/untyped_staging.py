@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.sinks.tables import Warehouse, append, ensure_table
-from tillroll.sources.csv_landing import MISSING, field, read_records, surplus, typed
+from tillroll.sinks.tables import Warehouse, append, ensure_table, stored
+from tillroll.sources.csv_landing import MISSING, read_records, surplus, taken, typed, typed_fields
 
 WHOLE = r"^[+-]?[0-9]+(\.0*)?$"
 NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -44,9 +44,11 @@ def column_types(records: DataFrame) -> DataFrame:
         F.arrays_zip(F.col("header").alias("name"), F.col("fields").alias("value")),
         lambda pair, i: (F.array_position("header", pair["name"]) == i + 1) & ~pair["value"].isin(MISSING),
     )
-    values = records.where("line_no > 0").select(F.explode(first).alias("p")).select("p.name", "p.value")
+    # Tested before the values are dealt out, which keeps the generated code short enough to be compiled.
+    tested = F.transform(first, lambda p: F.struct(p["name"].alias("name"), *[c.alias(k) for k, c in _fits(p["value"]).items()]))
+    values = records.where("line_no > 0").select(F.inline(tested))
     found = values.groupBy(F.col("name").alias("column_name")).agg(
-        F.count(F.lit(1)).alias("filled"), *[F.bool_and(c).alias(k) for k, c in _fits(F.col("value")).items()]
+        F.count(F.lit(1)).alias("filled"), *[F.bool_and(k).alias(k) for k in ("bigint", "double", "timestamp")]
     )
     kind = reduce(lambda wider, k: F.when(F.col(k), F.lit(k)).otherwise(wider), ["timestamp", "double", "bigint"], F.lit("string"))
     return files.join(found, "column_name", "left").select(
@@ -60,14 +62,15 @@ def stage_untyped(wh: Warehouse, landing_dir: str, extract: str) -> DataFrame:
     The staging table takes its columns from the first load. ``source_file`` is added unless a
     header has that name itself. A record with more fields than its header stops the load.
     """
-    records = read_records(wh.spark, landing_dir, extract).checkpoint(eager=True)
+    records = stored(read_records(wh.spark, landing_dir, extract), "records")
     if bad := records.where(surplus()).first():
         raise ValueError(f"{bad.source_file}: more fields than columns in record {bad.line_no}")
     types = column_types(records).orderBy("column_name").checkpoint(eager=True)
-    columns = [typed(field(r.column_name), KINDS[r.column_type]).alias(r.column_name) for r in types.collect()]
-    if "source_file" not in {r.column_name.lower() for r in types.collect()}:
+    fields = [T.StructField(r.column_name, KINDS[r.column_type]) for r in types.collect()]
+    columns = taken(fields)
+    if "source_file" not in {f.name.lower() for f in fields}:
         columns.append(F.col("source_file"))
-    rows = records.where("line_no > 0").select(*columns)
+    rows = typed_fields(records.where("line_no > 0"), fields).select(*columns)
     table = wh.stg(extract)
     ensure_table(wh.spark, table, rows.schema)
     append(rows, table)
