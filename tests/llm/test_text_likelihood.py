@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from corpus_fixture import none, odd, odd_rows, prose
 
@@ -98,3 +99,13 @@ def test_the_model_learns_order(spark):
     held = [r for r in text_likelihood.text_scores(docs).collect() if r["held_out"]]
     assert held
     assert sum(r["score"] for r in held) > 0.6 * sum(r["base_score"] for r in held)
+
+
+def test_a_long_text_teaches_with_all_its_tokens():
+    words = [b"a", b"b", b"c"]
+    vocabulary = text_likelihood.Vocabulary(words, [3000, 2000, 1000], 1, 6001)
+    model = RecurrentModel.start(vocabulary.model_counts, 3)
+    start = np.concatenate([model.flat(), np.zeros_like(model.flat())])
+    batch = pa.RecordBatch.from_pydict({"text": ["a b a c a b " * 1000]})
+    (found,) = text_likelihood._learn(start, model, vocabulary, iter([batch]))
+    assert set(found["n"].to_pylist()) == {6001.0}

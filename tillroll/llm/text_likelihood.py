@@ -5,8 +5,8 @@
 2. Train :class:`~tillroll.llm.recurrent_model.RecurrentModel` on the ``MODEL_WORDS`` most
    frequent words; the others are one token, "other". Each of ``ROUNDS`` rounds reads a share
    of the training documents, all of them over the rounds. Every task starts from the same
-   weights and learns from its own documents; a reduction takes the mean, piece by piece. A
-   document teaches a span of at most ``SPAN`` tokens, at a place drawn by a hash.
+   weights and learns from its own documents, each from its first token to its end; a
+   reduction takes the mean, piece by piece.
 3. Read every text from its first token to its end, and add up the model's log chances. Which
    word an "other" is, follows from its count among the other words.
 
@@ -20,7 +20,6 @@ as unseen. An empty table gives no rows.
 
 from __future__ import annotations
 
-import random
 from collections import Counter
 from collections.abc import Iterator
 from itertools import repeat
@@ -36,7 +35,6 @@ from tillroll.llm.recurrent_model import WINDOW, RecurrentModel
 MODEL_WORDS = 2000
 STATES = 16
 ROUNDS = 3
-SPAN = 256
 RATE = 0.1
 PIECES = 16
 
@@ -135,14 +133,6 @@ class Vocabulary:
         return np.append(np.where(known, places, self.model_words), self.model_words + 1).astype(np.int32)
 
 
-def _span(text: str | None, vocabulary: Vocabulary) -> np.ndarray:
-    """The ids that a document teaches: all of a short one, or a span of a longer one."""
-    words = tokens(text)
-    start = random.Random(len(text or "")).randrange(max(1, len(words) + 2 - SPAN))
-    ids = vocabulary.ids(vocabulary.places(words[start : start + SPAN]))
-    return ids if start + SPAN > len(words) else ids[:-1]
-
-
 def _learn(weights: np.ndarray, model: RecurrentModel, vocabulary: Vocabulary, batches: Iterator) -> Iterator:
     """This task's weights after its documents, in pieces, with the number of tokens read."""
     own = model.with_weights(weights[: len(weights) // 2])
@@ -155,7 +145,7 @@ def _learn(weights: np.ndarray, model: RecurrentModel, vocabulary: Vocabulary, b
 
     for batch in batches:
         for text in batch["text"].to_pylist():
-            waiting.append(_span(text, vocabulary))
+            waiting.append(vocabulary.ids(vocabulary.places(tokens(text))))
             held += len(waiting[-1])
             if held > LEARN_TOKENS:
                 learn()
