@@ -90,12 +90,15 @@ def retention_handler(wh: Warehouse) -> BatchHandler:
 
 def _file_dates(batch: DataFrame) -> list[date]:
     day = F.coalesce(file_business_date(F.col("source_file")), F.lit(HISTORY_BATCH))
-    return [r[0] for r in batch.select(day).distinct().collect()]
+    # Names first, so that each is parsed once and not for every row.
+    return [r[0] for r in batch.select("source_file").distinct().select(day).distinct().collect()]
 
 
 def _days_before(wh: Warehouse, batch: DataFrame) -> list[date | None]:
     """The order days that earlier versions of the batch's files have in staging."""
     staged = wh.read(staging.staged_orders_table(wh)).where(F.col("batch_date").isin(_file_dates(batch)))
+    if staged.isEmpty():
+        return []
     return _touched_days(staged.join(batch.select("source_file").distinct(), "source_file", "left_semi"))
 
 
