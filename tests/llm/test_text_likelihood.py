@@ -109,3 +109,11 @@ def test_a_long_text_teaches_with_all_its_tokens():
     batch = pa.RecordBatch.from_pydict({"text": ["a b a c a b " * 1000]})
     (found,) = text_likelihood._learn(start, model, vocabulary, iter([batch]))
     assert set(found["n"].to_pylist()) == {6001.0}
+
+
+def test_each_array_of_weights_is_updated_at_once():
+    # One update per class of words would cost more than the gradients themselves.
+    model = RecurrentModel.start(np.arange(1.0, 103), 4)
+    window = next(model.windows([np.arange(102, dtype=np.int32)]))
+    found = model.gradients(*window[:3], np.zeros((1, 4), np.float32))[1]
+    assert [id(w) for w, _, _ in found] == [id(w) for w in model.weights()]

@@ -17,10 +17,6 @@ WINDOW = 32
 LANES = 256
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * x)
-
-
 def lanes(texts: list[np.ndarray], most: int) -> tuple[np.ndarray, np.ndarray]:
     """Token ids and text numbers by (step, lane); -1 where a lane has ended.
 
@@ -97,49 +93,66 @@ class RecurrentModel:
         """The states after each id of ``before``; a text's first step starts from zeros."""
         n = h.shape[1]
         x, keep = self.inputs[before], (~first).astype(np.float32)[..., None]
-        old, z, r, c, out = (np.empty((*before.shape, n), np.float32) for _ in range(5))
+        old, c, out = (np.empty((*before.shape, n), np.float32) for _ in range(3))
+        # The logistic function is 0.5 + 0.5 * tanh(x / 2); both terms of x are halved beforehand.
+        gated, half = x[..., : 2 * n] * np.float32(0.5), self.gates * np.float32(0.5)
         for t in range(len(before)):
             np.multiply(h, keep[t], out=old[t])
-            gates = _sigmoid(x[t, :, : 2 * n] + old[t] @ self.gates)
-            z[t], r[t] = gates[:, :n], gates[:, n:]
-            np.tanh(x[t, :, 2 * n :] + (r[t] * old[t]) @ self.candidate, out=c[t])
-            np.add(old[t], z[t] * (c[t] - old[t]), out=out[t])
+            gates = gated[t]
+            gates += old[t] @ half
+            np.tanh(gates, out=gates)
+            gates *= 0.5
+            gates += 0.5
+            inner = (gates[:, n:] * old[t]) @ self.candidate
+            inner += x[t, :, 2 * n :]
+            np.tanh(inner, out=c[t])
             h = out[t]
-        return out, [old, z, r, c, keep]
+            np.subtract(c[t], old[t], out=h)
+            h *= gates[:, :n]
+            h += old[t]
+        return out, [old, gated[..., :n], gated[..., n:], c, keep]
 
     def likelihood(self, states: np.ndarray, ids: np.ndarray, learn: bool = False) -> tuple[np.ndarray, tuple]:
         """The log chance of each id after its state, and the gradients of their negative sum."""
         n = len(ids)
-        ones = np.concatenate([states, np.ones((n, 1), np.float32)], 1)
         group = np.where(ids < self.words, ids // self.size, len(self.members) + ids - self.words)
-        chances, raw = self._chosen(ones @ self.classes, group, learn)
-        slopes = np.zeros_like(ones)
-        if learn:
-            raw[np.arange(n), group] -= 1
-            slopes += raw @ self.classes.T
-        touched = []
+        # Rows of one class lie together, so each class works on a slice.
         order = np.argsort(group, kind="stable")
-        cuts = np.searchsorted(group[order], np.arange(len(self.members) + 1))
+        group, ids = group[order], ids[order]
+        ones = np.ones((n, states.shape[1] + 1), np.float32)
+        ones[:, :-1] = states[order]
+        chances, raw = self._chosen(ones @ self.classes, group, learn)
+        slopes = raw @ self.classes.T if learn else None
+        members = np.zeros_like(self.members) if learn else None
+        cuts = np.searchsorted(group, np.arange(len(self.members) + 1))
         for k in np.flatnonzero(np.diff(cuts)).tolist():
-            rows = order[cuts[k] : cuts[k + 1]]
-            own, place = ones[rows], ids[rows] - k * self.size
-            chance, inner = self._chosen(own @ self.members[k], place, learn)
+            rows = slice(cuts[k], cuts[k + 1])
+            own = ones[rows]
+            chance, inner = self._chosen(own @ self.members[k], ids[rows] - k * self.size, learn)
             chances[rows] += chance
             if learn:
-                inner[np.arange(len(rows)), place] -= 1
                 slopes[rows] += inner @ self.members[k].T
-                touched.append((k, own.T @ inner))
-        return chances, (slopes[:, :-1], ones.T @ raw if learn else None, touched)
+                np.matmul(own.T, inner, out=members[k])
+        found = np.empty_like(chances)
+        found[order] = chances
+        if not learn:
+            return found, ()
+        moved = np.empty_like(states)
+        moved[order] = slopes[:, :-1]
+        return found, (moved, ones.T @ raw, members)
 
     @staticmethod
     def _chosen(raw: np.ndarray, at: np.ndarray, learn: bool) -> tuple[np.ndarray, np.ndarray]:
-        """The log chance at one column of each row of raw scores; to learn, also all chances."""
-        np.clip(raw, -80, 80, out=raw)
-        own = raw[np.arange(len(at)), at]
+        """The log chance at one column of each row of raw scores; to learn, also the slopes of all scores."""
+        np.minimum(raw, 80, out=raw)
+        np.maximum(raw, -80, out=raw)
+        rows = np.arange(len(at))
+        own = raw[rows, at]
         np.exp(raw, out=raw)
         total = raw @ np.ones(raw.shape[1], np.float32)
         if learn:
             raw /= total[:, None]
+            raw[rows, at] -= 1
         return own - np.log(total), raw
 
     def windows(self, texts: list[np.ndarray], most: int = LANES):
@@ -167,19 +180,25 @@ class RecurrentModel:
         """Gradients of the mean loss over one window, and the state that the next one starts from."""
         states, (old, z, r, c, keep) = self.run(before, first, h)
         used, n = ids >= 0, h.shape[1]
-        _, (slopes, classes, touched) = self.likelihood(states[used], ids[used], learn=True)
+        _, (slopes, classes, members) = self.likelihood(states[used], ids[used], learn=True)
         outer = np.zeros_like(states)
         outer[used] = slopes
         moved = np.empty((*before.shape, 3 * n), np.float32)
-        back = np.zeros_like(h)
+        stay, back = 1 - z, np.zeros_like(h)
+        to_candidate, to_update, to_reset = z * (1 - c * c), (c - old) * z * stay, old * r * (1 - r)
         for t in reversed(range(len(before))):
-            dh = outer[t] + back
-            dc = dh * z[t] * (1 - c[t] * c[t])
-            inner = dc @ self.candidate.T
-            moved[t, :, :n] = dh * (c[t] - old[t]) * z[t] * (1 - z[t])
-            moved[t, :, n : 2 * n] = inner * old[t] * r[t] * (1 - r[t])
-            moved[t, :, 2 * n :] = dc
-            back = (dh * (1 - z[t]) + inner * r[t] + moved[t, :, : 2 * n] @ self.gates.T) * keep[t]
+            dh, own = outer[t], moved[t]
+            dh += back
+            np.multiply(dh, to_candidate[t], out=own[:, 2 * n :])
+            inner = own[:, 2 * n :] @ self.candidate.T
+            np.multiply(dh, to_update[t], out=own[:, :n])
+            np.multiply(inner, to_reset[t], out=own[:, n : 2 * n])
+            back = own[:, : 2 * n] @ self.gates.T
+            inner *= r[t]
+            back += inner
+            dh *= stay[t]
+            back += dh
+            back *= keep[t]
         moved, old = moved.reshape(-1, 3 * n), old.reshape(-1, n)
         order = np.argsort(before, axis=None, kind="stable")
         rows, starts = np.unique(before.ravel()[order], return_index=True)
@@ -189,7 +208,7 @@ class RecurrentModel:
             (self.gates, ..., old.T @ moved[:, : 2 * n] * share),
             (self.candidate, ..., (r.reshape(-1, n) * old).T @ moved[:, 2 * n :] * share),
             (self.classes, ..., classes * share),
-            *[(self.members, k, g * share) for k, g in touched],
+            (self.members, ..., members * share),
         ]
 
     def learn(self, texts: list[np.ndarray], sizes: list[np.ndarray], rate: float, most: int) -> None:
