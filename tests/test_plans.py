@@ -6,6 +6,8 @@ from datetime import date
 
 from conftest import data_dir
 
+from orders_fixture import GOLDEN_WEEK, order_rows
+
 from tillroll.plans import facts, reports, retention, staging
 from tillroll.sinks.tables import Warehouse
 from tillroll.sources.extracts import day_rows, range_rows, read_extract
@@ -70,3 +72,11 @@ def test_files_of_a_date_range_are_named_to_the_scan(spark, capsys):
     rows.select("quantity").explain("formatted")
     pushed = next(line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line)
     assert "In(source_file" in pushed and "20231124_user_order_log.csv" in pushed
+
+
+def test_the_date_in_a_file_name_is_read_once_per_file(spark):
+    rows = order_rows(spark, GOLDEN_WEEK, "increments/a/20220506_user_order_log.csv")
+    plan = staging.staged_orders(rows)._jdf.queryExecution().optimizedPlan()
+    # What comes after the join with the files works on every row.
+    assert "regexp_extract" in plan.toString()
+    assert "regexp_extract" not in plan.toString().split("Aggregate")[0]
