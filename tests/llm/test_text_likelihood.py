@@ -117,3 +117,19 @@ def test_each_array_of_weights_is_updated_at_once():
     window = next(model.windows([np.arange(102, dtype=np.int32)]))
     found = model.gradients(*window[:3], np.zeros((1, 4), np.float32))[1]
     assert [id(w) for w, _, _ in found] == [id(w) for w in model.weights()]
+
+
+def test_words_of_all_classes_are_scored_at_once(monkeypatch):
+    # A call per class would cost more than the arithmetic in it.
+    model, calls, chosen = RecurrentModel.start(np.arange(1.0, 103), 4), [], RecurrentModel._chosen
+    monkeypatch.setattr(model, "_chosen", lambda *given: calls.append(1) or chosen(*given))
+    ids = np.arange(102, dtype=np.int32)
+    chances, _ = model.likelihood(np.zeros((102, 4), np.float32), ids)
+    assert len(calls) == 2
+    assert np.exp(chances) == pytest.approx(np.arange(1.0, 103) / np.arange(1.0, 103).sum(), rel=1e-4)
+
+
+def test_a_model_without_words_still_learns_and_scores():
+    model, texts = RecurrentModel.start(np.array([0.0, 5.0]), 3), [np.array([1], np.int32)] * 4
+    model.learn(texts, [np.zeros_like(w) for w in model.weights()], 0.1, 16)
+    assert np.isfinite(model.score(texts)).all()

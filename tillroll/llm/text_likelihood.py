@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -117,6 +117,7 @@ class Vocabulary:
         model = counts[: self.model_words]
         self.model_counts = np.array([*model, total - sum(model) - ends, ends], float)
         self.index: dict[bytes, int] = {}
+        self.model_index = dict(zip(words[: self.model_words], range(self.model_words), strict=True))
 
     def __getstate__(self) -> dict:
         return self.__dict__ | {"index": {}}
@@ -127,6 +128,11 @@ class Vocabulary:
             self.index.update(zip(self.words, range(len(self.words)), strict=True))
         return np.fromiter(map(self.index.get, words, repeat(-1)), np.int64, len(words))
 
+    def learnt(self, words: list[bytes]) -> np.ndarray:
+        """The model's ids of these words, and the end. Its few words are found faster than all frequent ones."""
+        found = map(self.model_index.get, words, repeat(self.model_words))
+        return np.fromiter(chain(found, (self.model_words + 1,)), np.int32, len(words) + 1)
+
     def ids(self, places: np.ndarray) -> np.ndarray:
         """The model's ids of words at these places, and the end."""
         known = (places >= 0) & (places < self.model_words)
@@ -145,7 +151,7 @@ def _learn(weights: np.ndarray, model: RecurrentModel, vocabulary: Vocabulary, b
 
     for batch in batches:
         for text in batch["text"].to_pylist():
-            waiting.append(vocabulary.ids(vocabulary.places(tokens(text))))
+            waiting.append(vocabulary.learnt(tokens(text)))
             held += len(waiting[-1])
             if held > LEARN_TOKENS:
                 learn()
